@@ -36,11 +36,14 @@ def safe_ratio(num: Column | str, den: Column | str) -> Column:
 
 
 def pct_half_up(num: str, den: str, digits: int = 1) -> Column:
-    """100 * num / den rounded half away from zero, exactly, in integer arithmetic."""
+    """100 * num / den rounded half away from zero, exactly, in integer arithmetic.
+
+    NULL when either side is NULL or the denominator is 0.
+    """
     scale = 10**digits
-    n = f"(CAST(`{num}` AS BIGINT) * {100 * scale})"
-    d = f"CAST(`{den}` AS BIGINT)"
-    q = F.expr(f"sign({n}) * ((2 * abs({n}) + {d}) div (2 * {d}))")
+    n = f"(CAST(`{num}` AS DECIMAL(38, 0)) * {100 * scale})"
+    d = f"CAST(`{den}` AS DECIMAL(38, 0))"
+    q = F.expr(f"CASE WHEN {d} <> 0 THEN sign({n}) * sign({d}) * ((2 * abs({n}) + abs({d})) div (2 * abs({d}))) END")
     return (q / F.lit(float(scale))).cast("double")
 
 

@@ -32,3 +32,11 @@ CONTRACTS_DDL = {
 
 def contract(table: str) -> StructType:
     return _schema(CONTRACTS_DDL[table])
+
+
+# The flat decision table written back for dashboards.
+DECISIONS_DDL = "entity_type string, entity_id bigint, label string"
+
+
+def decisions_schema() -> StructType:
+    return _schema(DECISIONS_DDL)

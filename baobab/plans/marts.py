@@ -175,9 +175,24 @@ def classify_products(spark, source_dir: str, thresholds: ProductThresholds = Pr
     return Marts(StoreModel(spark, source_dir), products=thresholds).product_labels()
 
 
-def decision_labels(spark, source_dir: str) -> DataFrame:
-    """Every customer and product label as one flat decision table."""
-    return Marts(StoreModel(spark, source_dir)).decisions()
+def write_decisions(warehouse, decisions: DataFrame) -> tuple[DataFrame, int]:
+    """Replace ``mart_decisions`` under its explicit schema; return it and the row count read back."""
+    from baobab.plans.contracts import decisions_schema
+
+    written = warehouse.write(decisions.to(decisions_schema()), "mart_decisions")
+    return written, written.count()
+
+
+def decision_labels(spark, source_dir: str, warehouse=None) -> DataFrame:
+    """Every customer and product label as one flat decision table, written back for dashboards."""
+    import logging
+
+    from baobab.sources.warehouse import Warehouse
+
+    wh = warehouse or Warehouse.scratch(spark, "decisions")
+    written, n = write_decisions(wh, Marts(StoreModel(spark, source_dir)).decisions())
+    logging.getLogger(__name__).info("mart_decisions: %d rows", n)
+    return written
 
 
 def customer_labels_view(spark, source_dir: str) -> DataFrame:

@@ -107,7 +107,7 @@ class StoreModel:
         calendar_end: dt.date = CALENDAR_END,
     ):
         self.spark = spark
-        self.source = source if isinstance(source, RawSource) else RawSource(spark, source)
+        self.source = RawSource(spark, source) if isinstance(source, str) else source
         self.tables = dict(tables or {})
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
