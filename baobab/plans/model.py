@@ -166,14 +166,25 @@ class StoreModel:
         return calendar(day_range(self.spark, self.calendar_start, self.calendar_end))
 
     # -- facts -----------------------------------------------------------------
+    @cached_property
+    def customer_pairs(self) -> DataFrame:
+        """(raw id, survivor id) pairs before de-duplication: enough for a min-per-id lookup."""
+        keys = self.raw("clients_brut").select(
+            staging.safe_int("id_client").alias("id_client"), staging.lower_trim("email").alias("email")
+        ).where(F.col("email").isNotNull() & F.col("id_client").isNotNull())
+        surv = self.stg_clients.select("email", F.col("id_client").alias("id_client_valide"))
+        return keys.join(surv, on="email", how="inner").select("id_client", "id_client_valide")
+
     @cached_property
     def orders_resolved(self) -> DataFrame:
-        orders = staging.stage_orders_from(self.raw("commandes")).distinct()
-        return resolved_orders(orders, self.int_correspondance_clients)
+        cols = ["id_commande", "id_client", "date_commande", "jour_commande", "statut", "canal"]
+        orders = staging.stage_orders_from(self.raw("commandes")).select(*cols).distinct()
+        return resolved_orders(orders, self.customer_pairs)
 
     @cached_property
     def fait_ventes(self) -> DataFrame:
-        lines = staging.stage_order_lines_from(self.raw("lignes_commande")).distinct()
+        cols = ["id_ligne", "id_commande", "id_produit", "quantite"]
+        lines = staging.stage_order_lines_from(self.raw("lignes_commande")).select(*cols).distinct()
         return build_fact_sales(lines, self.orders_resolved, self.stg_produits)
 
     @cached_property

@@ -205,3 +205,14 @@ def retried_payments(spark, source_dir: str) -> DataFrame:
         .join(firsts, on="id_commande", how="left")
         .select("id_paiement", "id_commande", "id_client", "montant", "premier_succes", "montant_premier")
     )
+
+
+def metrics_by_month(spark, source_dir: str) -> DataFrame:
+    """Governed metrics by order month and channel, regrouped from the fact, not from daily rows.
+
+    Distinct orders and ratios are recomputed at the month grain, so they are
+    never sums of daily distinct counts or averages of daily ratios.
+    """
+    m = StoreModel(spark, source_dir)
+    cols = ("ca_brut", "ca_officiel", "marge", "quantite", "nb_lignes", "nb_commandes_officiel", "taux_marge", "panier_moyen")
+    return sales_metrics().query(m.fait_ventes, cols, by=[F.trunc("jour_commande", "month").alias("mois"), "canal"])

@@ -174,7 +174,7 @@ map_one AS (
     FROM int_correspondance_clients WHERE id_client IS NOT NULL GROUP BY id_client
 ),
 orders_once AS (
-    SELECT DISTINCT * FROM stg_commandes
+    SELECT DISTINCT id_commande, id_client, date_commande, statut, canal FROM stg_commandes
 ),
 orders_resolved AS (
     SELECT o.id_commande, COALESCE(m.id_client_valide, -1) AS id_client, o.date_commande,
@@ -182,7 +182,7 @@ orders_resolved AS (
     FROM orders_once o LEFT JOIN map_one m ON o.id_client = m.id_client
 ),
 lines_once AS (
-    SELECT DISTINCT * FROM stg_lignes_commandes
+    SELECT DISTINCT id_ligne, id_commande, id_produit, quantite FROM stg_lignes_commandes
 ),
 fait_ventes AS (
     SELECT l.id_ligne, l.id_commande, o.id_client, l.id_produit, o.jour_commande,
