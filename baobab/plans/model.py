@@ -166,14 +166,27 @@ class StoreModel:
         return calendar(day_range(self.spark, self.calendar_start, self.calendar_end))
 
     # -- facts -----------------------------------------------------------------
+    @cached_property
+    def survivor_ids(self) -> DataFrame:
+        """(email, surviving id) from the three columns the survivor rule reads.
+
+        Rows tied on (sign-up day, id) share the id, so this narrow pick gives
+        the same survivor id as the full staging while scanning three columns.
+        """
+        raw = self.raw("clients_brut").select(
+            staging.lower_trim("email").alias("email"),
+            F.to_date(staging.parse_timestamp("date_inscription")).alias("date_inscription"),
+            staging.safe_int("id_client").alias("id_client_valide"),
+        )
+        return staging.dedupe_survivor(raw, keys=["email"], order=["date_inscription", "id_client_valide"]).select("email", "id_client_valide")
+
     @cached_property
     def customer_pairs(self) -> DataFrame:
         """(raw id, survivor id) pairs before de-duplication: enough for a min-per-id lookup."""
         keys = self.raw("clients_brut").select(
             staging.safe_int("id_client").alias("id_client"), staging.lower_trim("email").alias("email")
         ).where(F.col("email").isNotNull() & F.col("id_client").isNotNull())
-        surv = self.stg_clients.select("email", F.col("id_client").alias("id_client_valide"))
-        return keys.join(surv, on="email", how="inner").select("id_client", "id_client_valide")
+        return keys.join(self.survivor_ids, on="email", how="inner").select("id_client", "id_client_valide")
 
     @cached_property
     def orders_resolved(self) -> DataFrame:
