@@ -14,11 +14,13 @@ while it is being read, and a rerun after a stop yields the same tables.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from baobab.operators.history import (
+    DuplicateKeyError,
     assert_unique_keys,
     lookback_cutoff,
     lookback_filter,
@@ -188,6 +190,7 @@ def incremental_refresh(
     run_id: str = "next",
     full_refresh: bool = False,
     lookback_days: int = LOOKBACK_DAYS,
+    reject_duplicate_keys: bool = False,
 ) -> DataFrame:
     """Upsert the lookback window of ``batch`` into fact ``table``; return the refreshed fact.
 
@@ -201,13 +204,26 @@ def incremental_refresh(
     A rerun with the same ``run_id`` reuses the committed staging, so it
     writes the same partitions again. ``full_refresh`` upserts the whole batch
     with no lookback and writes the table as a new version.
+
+    A batch that repeats a key with different content is loaded as it is
+    (both rows replace the old one) and logged; ``reject_duplicate_keys``
+    makes it fail instead.
     """
+
+    def check_keys(df: DataFrame) -> None:
+        try:
+            assert_unique_keys(df, [key])
+        except DuplicateKeyError as exc:
+            if reject_duplicate_keys:
+                raise
+            logging.getLogger(__name__).warning("%s: %s", table, exc)
+
     _check_existing(warehouse, table)
     batch = batch.select(*[f.name for f in contract(table).fields])
     target = warehouse.read(table).drop(MONTH_PARTITION) if warehouse.exists(table) else None
     stage_name = f"_stage_{table}_{run_id}"
     if full_refresh or target is None:
-        assert_unique_keys(batch, [key])
+        check_keys(batch)
         merged = batch if target is None else upsert(target, batch, [key])
         return warehouse.write(with_month_partition(merged), table, partition_by=[MONTH_PARTITION], contract=None).drop(MONTH_PARTITION)
 
@@ -215,7 +231,7 @@ def incremental_refresh(
         cutoff = lookback_cutoff(target, "date_commande_chargement", lookback_days)
         kept = lookback_filter(batch, cutoff, "date_commande_chargement")
         kept = warehouse.write(kept, f"_batch_{table}_{run_id}")
-        assert_unique_keys(kept, [key])
+        check_keys(kept)
         t = with_month_partition(target)
         k = with_month_partition(kept)
         old_months = t.join(k.select(key), on=key, how="left_semi").select(MONTH_PARTITION)
