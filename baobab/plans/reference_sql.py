@@ -19,6 +19,11 @@ def available() -> list[str]:
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql") and p.name != "staging_prefix.sql")
 
 
+def staging_prefix() -> str:
+    """The shared staging ``WITH`` clause that every reference query continues."""
+    return _read("staging_prefix.sql")
+
+
 def reference_sql(query: str) -> str:
     """The full DuckDB statement that computes ``query``."""
     return _read("staging_prefix.sql") + "\n" + _read(f"{query}.sql")
