@@ -121,3 +121,17 @@ def test_survivor_is_earliest_day_then_lowest_id_nulls_first(spark):
     )
     out = {r.email: r.id for r in dedupe_survivor(df, ["email"], ["d", "id"]).collect()}
     assert out == {"a@x": 3, "b@x": 7}
+
+
+def test_lower_bound_matches_a_linear_count(spark):
+    import random
+
+    from baobab.operators.profile import lower_bound
+
+    rnd = random.Random(7)
+    bounds = sorted(rnd.randint(-50, 50) for _ in range(37))
+    probes = list(range(-60, 61)) + [None]
+    df = spark.createDataFrame([(bounds, p) for p in probes], "b array<bigint>, v bigint")
+    got = {r.v: r.n for r in df.select("v", lower_bound("b", "v", len(bounds)).alias("n")).collect()}
+    for p in probes[:-1]:
+        assert got[p] == sum(1 for b in bounds if b < p), p
