@@ -31,6 +31,7 @@ from baobab.operators.history import (
 from baobab.operators.metrics import pct_half_up
 from baobab.plans import staging
 from baobab.plans.contracts import contract
+from baobab.plans.marts import Marts
 from baobab.plans.model import (
     StoreModel,
     build_fact_payments,
@@ -280,3 +281,24 @@ def lookback_missed_changes(spark, source_dir: str, lookback_days: int = LOOKBAC
     return j.withColumn("raison", raison).where(F.col("raison").isNotNull()).select(
         "id_commande", "date_commande", "statut_cible", "statut_nouveau", "raison"
     )
+
+
+def segment_migration(spark, source_dir: str, warehouse: Warehouse | None = None, run_id: str = "next") -> DataFrame:
+    """Customers whose segment changed once the next extract was loaded, with both labels.
+
+    The segments before come from the base sales fact; the segments after
+    come from the same rules over the sales fact refreshed by the incremental
+    load (three-day lookback, upsert by line), so "today" moves with the new
+    orders. A customer labelled on one side only appears with NULL on the
+    other. Both sides hold one row per customer, so they meet in one
+    shuffle join on the customer id.
+    """
+    before = Marts(StoreModel(spark, source_dir)).customer_labels().withColumnRenamed("label", "label_avant")
+    refreshed = incremental_sales_load(spark, source_dir, warehouse, run_id=run_id)
+    after_model = StoreModel(spark, source_dir).with_layer("fait_ventes", refreshed)
+    after = Marts(after_model).customer_labels().withColumnRenamed("label", "label_apres")
+    return (
+        before.join(after, on="id_client", how="full")
+        .where(~F.col("label_avant").eqNullSafe(F.col("label_apres")))
+        .select("id_client", "label_avant", "label_apres")
+    )

@@ -64,23 +64,26 @@ def resolved_orders(orders: DataFrame, id_map: DataFrame) -> DataFrame:
     return resolve_key(o, id_map, key="id_client", mapped="id_client_valide", unknown=UNKNOWN_CUSTOMER)
 
 
-def build_fact_sales(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def build_fact_sales(lines: DataFrame, orders: DataFrame, products: DataFrame, product_attributes: tuple[str, ...] = ()) -> DataFrame:
     """Sales at line grain: lines joined to their (resolved) order and product.
 
     ``orders`` must already carry the re-routed customer. Lines without an
     order or product are left out; every status is kept; amounts use the
-    catalogue's current price.
+    catalogue's current price. ``product_attributes`` are catalogue columns
+    carried from the same product row that priced the line, so a report by
+    product attribute never joins the catalogue a second time.
     """
     f = (
         lines.select("id_ligne", "id_commande", "id_produit", "quantite")
         .join(orders, on="id_commande", how="inner")
-        .join(products.select("id_produit", "prix_unitaire", "cout_unitaire"), on="id_produit", how="inner")
+        .join(products.select("id_produit", "prix_unitaire", "cout_unitaire", *product_attributes), on="id_produit", how="inner")
     )
     return f.select(
         "id_ligne", "id_commande", "id_client", "id_produit", "jour_commande",
         F.col("date_commande").alias("date_commande_chargement"),
         "statut", "canal", "quantite",
         *line_measures(F.col("quantite"), F.col("prix_unitaire"), F.col("cout_unitaire")),
+        *product_attributes,
     )
 
 
@@ -196,9 +199,13 @@ class StoreModel:
 
     @cached_property
     def fait_ventes(self) -> DataFrame:
+        return self.sales_with_product_attributes()
+
+    def sales_with_product_attributes(self, *attributes: str) -> DataFrame:
+        """The sales fact plus catalogue columns of the product row behind each line."""
         cols = ["id_ligne", "id_commande", "id_produit", "quantite"]
         lines = staging.stage_order_lines_from(self.raw("lignes_commande")).select(*cols).distinct()
-        return build_fact_sales(lines, self.orders_resolved, self.stg_produits)
+        return build_fact_sales(lines, self.orders_resolved, self.stg_produits, attributes)
 
     @cached_property
     def fait_paiements(self) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from baobab.functions import safe_int
 from baobab.operators.metrics import SalesMetrics, sum0
 from baobab.plans.marts import Marts, labels_for
-from baobab.plans.model import UNKNOWN_CUSTOMER, StoreModel, is_official
+from baobab.plans.model import UNCATEGORIZED, UNKNOWN_CUSTOMER, StoreModel, is_official
 
 
 
@@ -216,3 +216,41 @@ def metrics_by_month(spark, source_dir: str) -> DataFrame:
     m = StoreModel(spark, source_dir)
     cols = ("ca_brut", "ca_officiel", "marge", "quantite", "nb_lignes", "nb_commandes_officiel", "taux_marge", "panier_moyen")
     return sales_metrics().query(m.fait_ventes, cols, by=[F.trunc("jour_commande", "month").alias("mois"), "canal"])
+
+
+def revenue_by_category(spark, source_dir: str) -> DataFrame:
+    """Governed sales metrics per product category; uncategorized products form their own group.
+
+    The category comes from the same catalogue row that priced each line, so
+    repeated catalogue rows never count a line twice.
+    """
+    m = StoreModel(spark, source_dir)
+    sales = m.sales_with_product_attributes("categorie").withColumn(
+        "categorie", F.coalesce("categorie", F.lit(UNCATEGORIZED))
+    )
+    cols = ("ca_brut", "ca_officiel", "marge", "nb_commandes_officiel", "taux_marge", "panier_moyen")
+    return sales_metrics().query(sales, cols, by=["categorie"])
+
+
+def payment_reconciliation_by_order(spark, source_dir: str) -> DataFrame:
+    """The orders behind a failed payment reconciliation.
+
+    For every order with a first successful payment (successful, not a
+    retry copy), the sum of those payments against the order's line total
+    over all statuses; one row per order whose figures differ, NULL-safely
+    (an order without priced lines has a NULL line total). Both sides are
+    reduced to one row per order before they meet, so the join is a plain
+    one-to-one shuffle on the order id.
+    """
+    m = StoreModel(spark, source_dir)
+    paid = (
+        m.fait_paiements.where((F.col("est_reussi") == 1) & (F.col("est_doublon") == 0))
+        .groupBy("id_commande")
+        .agg(F.sum("montant").cast("long").alias("ca_paiements"))
+    )
+    sales = m.fait_ventes.groupBy("id_commande").agg(F.sum("montant_ligne").cast("long").alias("ca_ventes"))
+    return (
+        paid.join(sales, on="id_commande", how="left")
+        .where(~F.col("ca_paiements").eqNullSafe(F.col("ca_ventes")))
+        .select("id_commande", "ca_paiements", "ca_ventes", (F.col("ca_paiements") - F.col("ca_ventes")).alias("ecart"))
+    )

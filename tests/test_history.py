@@ -85,3 +85,49 @@ def test_schema_drift_is_rejected(spark):
     bad = spark.range(1).select(F.col("id").alias("id_ligne"))
     with pytest.raises(SchemaDriftError):
         check_and_publish_fact(wh, bad, "fait_ventes")
+
+
+def _brute_force_labels(fact, customers):
+    """Customer segments computed row by row in pandas from a collected sales fact."""
+    official = fact[fact.statut.notna() & ~fact.statut.isin(["annulee", "retournee"])]
+    per = official.groupby("id_client").agg(nb_commandes=("id_commande", "nunique"), ca_total=("montant_ligne", "sum"))
+    days = official[official.jour_commande.notna()]
+    last = days.groupby("id_client").jour_commande.max().to_dict()
+    today = max(last.values())
+    signup = dict(zip(customers.id_client, customers.date_inscription))
+    out = {}
+    for cid, r in per.iterrows():
+        if cid not in signup:
+            continue
+        idle = (today - last[cid]).days if cid in last else None
+        tenure = None if signup[cid] is None else (today - signup[cid]).days
+        if cid == -1:
+            out[cid] = "ClientNonIdentifie"
+        elif r.ca_total >= 500_000 and r.nb_commandes >= 8:
+            out[cid] = "ClientVIP"
+        elif r.ca_total >= 300_000 and idle is not None and idle > 365:
+            out[cid] = "ClientARisque"
+        elif tenure is not None and tenure <= 180 and r.nb_commandes <= 2:
+            out[cid] = "NouveauClient"
+        else:
+            out[cid] = "ClientStandard"
+    return out
+
+
+def test_segment_migration_equals_brute_force(spark, sf0001):
+    from baobab.plans.model import StoreModel
+
+    wh = Warehouse.scratch(spark, "test-migration")
+    got = {r.id_client: (r.label_avant, r.label_apres) for r in history_jobs.segment_migration(spark, sf0001, wh).collect()}
+    m = StoreModel(spark, sf0001)
+    customers = m.dim_clients.select("id_client", "date_inscription").toPandas()
+    cols = ["id_client", "id_commande", "statut", "montant_ligne", "jour_commande"]
+    before = _brute_force_labels(m.fait_ventes.select(*cols).toPandas(), customers)
+    after = _brute_force_labels(wh.read("fait_ventes").select(*cols).toPandas(), customers)
+    expected = {
+        cid: (before.get(cid), after.get(cid))
+        for cid in set(before) | set(after)
+        if before.get(cid) != after.get(cid)
+    }
+    assert got == expected
+    assert expected, "the next extract moves at least one customer"
