@@ -254,3 +254,29 @@ def payment_reconciliation_by_order(spark, source_dir: str) -> DataFrame:
         .where(~F.col("ca_paiements").eqNullSafe(F.col("ca_ventes")))
         .select("id_commande", "ca_paiements", "ca_ventes", (F.col("ca_paiements") - F.col("ca_ventes")).alias("ecart"))
     )
+
+
+def category_label_mix(spark, source_dir: str) -> DataFrame:
+    """Which product categories each customer segment buys.
+
+    Official sales carry the category of the catalogue row that priced each
+    line and the buyer's segment; per (segment, category): distinct buyers,
+    distinct orders and official revenue. Sales of customers without a
+    segment row group under a NULL label. The segment side holds one row per
+    customer, so the join is many-to-one and a heavy customer (such as the
+    unknown one) is split by adaptive skew handling, never gathered in one task.
+    """
+    m = StoreModel(spark, source_dir)
+    labels = Marts(m).customer_labels()
+    sales = m.sales_with_product_attributes("categorie").where(is_official("statut")).select(
+        "id_client", "id_commande", "montant_ligne", F.coalesce("categorie", F.lit(UNCATEGORIZED)).alias("categorie")
+    )
+    return (
+        sales.join(labels, on="id_client", how="left")
+        .groupBy("label", "categorie")
+        .agg(
+            F.count_distinct("id_client").cast("long").alias("nb_clients"),
+            F.count_distinct("id_commande").cast("long").alias("nb_commandes"),
+            F.sum("montant_ligne").cast("long").alias("ca_officiel"),
+        )
+    )
