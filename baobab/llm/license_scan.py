@@ -21,7 +21,7 @@ from baobab.llm.license_rules import Rule, all_rules
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
 #: Every keyword of a rule comes with one of these in the same text.
-GATES = ("licen", "gpl", "cc by", "cc0", "creative commons", "bsd", "mit no attribution", "mpl", "apache", "wtfpl", "cecill", "beerware", "psl", "public domain", "all rights reserved", "proprietary", "permission ", "redistribut", "as is without")
+GATES = ("licen", "gpl", "cc by", "cc0", "creative commons", "bsd", "mit no attribution", "mpl", "apache", "wtfpl", "cecill", "beerware", "psl", "public domain", "all rights reserved", "proprietary", "permission ", "redistribut", "as is without", "source code form")
 
 
 def spaced_words(text: Column) -> Column:
