@@ -22,13 +22,13 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StructType
 #: (bytes up to, smallest, largest) accepted ratio of compressed to plain size.
 WHOLE_TEXT_BANDS = (
     (256, 0.25, 2.00),
-    (1_024, 0.22, 1.10),
-    (4_096, 0.20, 0.85),
-    (16_384, 0.18, 0.78),
-    (float("inf"), 0.15, 0.75),
+    (1_024, 0.22, 0.95),
+    (4_096, 0.20, 0.72),
+    (16_384, 0.18, 0.68),
+    (float("inf"), 0.15, 0.65),
 )
 CHUNK_BYTES = 4_096
-CHUNK_BAND = (0.15, 0.80)
+CHUNK_BAND = (0.15, 0.70)
 #: A text is rejected when more than this share of its chunks lies outside the band.
 MOST_BAD_CHUNKS = 0.25
 

@@ -6,6 +6,7 @@ more often than they are new, hence three steps:
 
 1. Texts are split into words and gathered in blocks of bounded size. A block
    lists its distinct words and, for each text, the numbers of its words.
+   Blocks are shuffled once, and both steps below read that shuffle.
 2. The words of all blocks are grouped: every distinct word is one row of the
    word table and is encoded once. Its ids go back to each block that has it.
 3. In each block, ids are joined to word numbers by position, and pieces to
@@ -22,14 +23,13 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructType
 
-from baobab.llm.tables import stored
 from baobab.llm.token_counts import SPACE, load_tokenizer
 
 WORDS = re.compile(f"[^{SPACE}]+")
@@ -51,20 +51,31 @@ class Block:
         self.bytes += len(text)
 
     def row(self, schema: pa.Schema) -> pa.RecordBatch:
-        places = zstandard.ZstdCompressor(level=3).compress(np.concatenate(self.places).tobytes())
-        values = (uuid.uuid4().int >> 65, self.ids, self.sizes, places, list(self.number))
-        return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
+        places = packed(np.concatenate(self.places))
+        words = packed(np.frombuffer("\n".join(self.number).encode("utf-8", "surrogatepass"), np.uint8))
+        # The name follows from the content, so a task that runs again gives its blocks the same names.
+        name = xxhash.xxh3_64_intdigest(repr((self.ids, self.sizes)).encode(), xxhash.xxh3_64_intdigest(places)) >> 1
+        return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip((name, self.ids, self.sizes, places, words), schema)], schema=schema)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Compressed bytes of ``numbers``; those of equal weight lie together, as high ones are mostly 0."""
+    return zstandard.ZstdCompressor(level=3).compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes())
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    raw = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def split_words(docs: DataFrame, block_bytes: int) -> DataFrame:
     """One row per block: (block, ids, sizes, places, words) of texts in ``docs(id, text)``."""
-    id_type = docs.schema["id"].dataType
-    schema = StructType().add("block", LongType()).add("ids", ArrayType(id_type)).add("sizes", ArrayType(IntegerType())).add("places", BinaryType()).add("words", ArrayType(StringType()))
+    schema = StructType().add("block", LongType()).add("ids", ArrayType(docs.schema["id"].dataType)).add("sizes", ArrayType(IntegerType())).add("places", BinaryType()).add("words", BinaryType())
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, arrow = Block(), None
         for batch in batches:
-            arrow = arrow or pa.schema([("block", pa.int64()), ("ids", pa.list_(batch.schema.field("id").type)), ("sizes", pa.list_(pa.int32())), ("places", pa.binary()), ("words", pa.list_(pa.string()))])
+            arrow = arrow or pa.schema([("block", pa.int64()), ("ids", pa.list_(batch.schema.field("id").type)), ("sizes", pa.list_(pa.int32())), ("places", pa.binary()), ("words", pa.binary())])
             for doc_id, text in zip(batch["id"], batch["text"]):
                 block.add(doc_id.as_py(), text.as_py() or "")
                 if block.bytes >= block_bytes:
@@ -76,13 +87,42 @@ def split_words(docs: DataFrame, block_bytes: int) -> DataFrame:
     return docs.mapInArrow(split, schema)
 
 
-def word_ids(tokenizer_path: str):
-    """A column function that encodes each word of a batch."""
+def list_words(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(word, block, at) of every distinct word of each block."""
+    for batch in blocks:
+        for name, data in zip(batch["block"].to_pylist(), batch["words"]):
+            words = unpacked(data.as_py(), np.uint8).tobytes().decode("utf-8", "surrogatepass").split("\n")
+            if words != [""]:
+                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(np.full(len(words), name)), pa.array(np.arange(len(words), dtype=np.int32))], names=["word", "block", "at"])
 
-    def encode(words: pd.Series) -> pd.Series:
-        return pd.Series([e.ids for e in load_tokenizer(tokenizer_path).encode_batch(words.tolist(), add_special_tokens=False)], dtype=object)
 
-    return F.pandas_udf(encode, ArrayType(IntegerType()))
+def encode_words(tokenizer_path: str):
+    """Encodes each row of the word table and returns, per block, the ids of the words it has there.
+
+    A task gives one row for each block: (block, ats, sizes, word_ids), packed.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, list[tuple[np.ndarray, ...]]] = {}
+        tokenizer = load_tokenizer(tokenizer_path)
+        for batch in batches:
+            encoded = [e.ids for e in tokenizer.encode_batch(batch["word"].to_pylist(), add_special_tokens=False)]
+            sizes = np.fromiter(map(len, encoded), np.int32, len(encoded))
+            flat, starts = np.concatenate([np.zeros(0, np.int32), *(np.asarray(e, np.int32) for e in encoded)]), np.cumsum(sizes) - sizes
+            word = np.repeat(np.arange(len(encoded)), batch["places"].value_lengths().to_numpy())
+            places = batch["places"].flatten()
+            names, ats = places.field("block").to_numpy(), places.field("at").to_numpy()
+            order = np.argsort(names, kind="stable")
+            for group in np.split(order, np.flatnonzero(np.diff(names[order])) + 1):
+                own = word[group]
+                length = sizes[own]
+                at = np.repeat(starts[own] - np.cumsum(length) + length, length) + np.arange(length.sum())
+                found.setdefault(int(names[group[0]]), []).append((ats[group], length, flat[at]))
+        for name, parts in found.items():
+            columns = [pa.array([packed(np.concatenate(c))]) for c in zip(*parts)]
+            yield pa.RecordBatch.from_arrays([pa.array([name]), *columns], names=["block", "ats", "sizes", "word_ids"])
+
+    return encode
 
 
 @lru_cache(maxsize=2)
@@ -95,22 +135,22 @@ def vocabulary(tokenizer_path: str) -> np.ndarray:
 
 
 def join_by_position(block: pa.Table, words: pa.Table, tokenizer_path: str) -> Iterator[tuple[object, np.ndarray, str]]:
-    """(id, token ids, decoded text) of each text in ``block``, from its words' (at, word_ids)."""
-    order = np.argsort(words["at"].to_numpy())
-    lists = words["word_ids"].combine_chunks()
-    flat, starts = lists.flatten().to_numpy(), np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))
+    """(id, token ids, decoded text) of each text in ``block``, from the encoded ``words`` of that block."""
+    ats, lengths, flat = (np.concatenate([np.zeros(0, np.int32), *(unpacked(v.as_py(), np.int32) for v in words[c])]) for c in ("ats", "sizes", "word_ids"))
+    ends = np.cumsum(lengths)
     pieces = vocabulary(tokenizer_path)
-    ids = [flat[starts[k] : starts[k + 1]] for k in order]
+    ids = [flat[ends[k] - lengths[k] : ends[k]] for k in np.unique(ats, return_index=True)[1]]
     decoded = [" ".join(pieces[i]) for i in ids]
-    places = np.frombuffer(zstandard.ZstdDecompressor().decompress(block["places"][0].as_py()), np.int32)
-    at = 0
-    for doc_id, size in zip(block["ids"][0].as_py(), block["sizes"][0].as_py()):
-        numbers = places[at : at + size].tolist()
-        at += size
-        yield doc_id, np.concatenate([np.zeros(0, np.int32), *map(ids.__getitem__, numbers)]), " ".join(map(decoded.__getitem__, numbers))
+    # Blocks with equal content have equal names and come together.
+    for doc_ids, sizes, places in zip(block["ids"].to_pylist(), block["sizes"].to_pylist(), block["places"]):
+        numbers, at = unpacked(places.as_py(), np.int32), 0
+        for doc_id, size in zip(doc_ids, sizes):
+            own = numbers[at : at + size].tolist()
+            at += size
+            yield doc_id, np.concatenate([np.zeros(0, np.int32), *map(ids.__getitem__, own)]), " ".join(map(decoded.__getitem__, own))
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text", block_bytes: int = 24 << 20) -> DataFrame:
+def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text", block_bytes: int = 32 << 20) -> DataFrame:
     """(id, ids, decoded) of every row's whole text.
 
     ``tokenizer_path`` is a vocabulary file with word ends and no decoder of
@@ -120,11 +160,11 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_column: str = "do
     come back as they are, other columns are not read, and an empty table
     gives an empty result.
     """
-    blocks = stored(split_words(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), block_bytes))
-    words = blocks.select("block", F.posexplode("words").alias("at", "word"))
+    blocks = split_words(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), block_bytes).repartition("block")
     # A word has one place per block, so the list of a frequent word stays short.
+    words = blocks.mapInArrow(list_words, "word string, block long, at int")
     table = words.groupBy("word").agg(F.collect_list(F.struct("block", "at")).alias("places"))
-    encoded = table.select("places", word_ids(tokenizer_path)("word").alias("word_ids")).select(F.explode("places").alias("place"), "word_ids").select("place.block", "place.at", "word_ids")
+    encoded = table.mapInArrow(encode_words(tokenizer_path), "block long, ats binary, sizes binary, word_ids binary")
 
     id_type = docs.schema[id_column].dataType
     schema = StructType().add(id_column, id_type).add("ids", ArrayType(IntegerType())).add("decoded", StringType())
@@ -134,4 +174,4 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_column: str = "do
         ids = pa.array([r[0] for r in rows], block["ids"].type.value_type)
         return pa.table([ids, pa.array([r[1] for r in rows], pa.list_(pa.int32())), pa.array([r[2] for r in rows], pa.string())], names=[id_column, "ids", "decoded"])
 
-    return blocks.select("block", "ids", "sizes", "places").groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, schema)
+    return blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, schema)

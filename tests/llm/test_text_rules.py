@@ -63,7 +63,7 @@ def test_repeated_words_by_hand():
 
 def test_compression_bands(docs_of, odd_docs):
     rng = random.Random(1)
-    noise = " ".join("".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(8)) for _ in range(400))
+    noise = " ".join("".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/") for _ in range(40)) for _ in range(400))
     varied_head = prose(4, 900) + " " + " ".join(f"{w} spam" for w in map(str, range(60))) + " x y z" * 3000
     texts = [prose(1, 400), noise, varied_head, "a\nb\na\n\n", "one two three"]
     found = [r for r in compression_rules.quality_rules(docs_of(texts)).orderBy("doc_id").collect()]
