@@ -1,7 +1,8 @@
 """BPE encoding and decoding through a table of distinct words.
 
 For a vocabulary with word ends, white space separates tokens and then
-vanishes, so a text's ids are the ids of its words in order. Words repeat far
+vanishes, and letters never share a token with the punctuation behind them. So
+a text's ids are those of its words and marks in order. Words repeat far
 more often than they are new, hence three steps:
 
 1. Texts are split into words and gathered in blocks of bounded size. A block
@@ -32,7 +33,8 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stri
 
 from baobab.llm.token_counts import SPACE, load_tokenizer
 
-WORDS = re.compile(f"[^{SPACE}]+")
+#: A Latin word up to white space, a comma or the end of a sentence; else everything up to the next white space.
+WORDS = re.compile(rf"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[{SPACE},.!?])|[^{SPACE}]+")
 
 
 class Block:
@@ -137,17 +139,20 @@ def vocabulary(tokenizer_path: str) -> np.ndarray:
 def join_by_position(block: pa.Table, words: pa.Table, tokenizer_path: str) -> Iterator[tuple[object, np.ndarray, str]]:
     """(id, token ids, decoded text) of each text in ``block``, from the encoded ``words`` of that block."""
     ats, lengths, flat = (np.concatenate([np.zeros(0, np.int32), *(unpacked(v.as_py(), np.int32) for v in words[c])]) for c in ("ats", "sizes", "word_ids"))
-    ends = np.cumsum(lengths)
+    order = np.unique(ats, return_index=True)[1]
+    starts, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
     pieces = vocabulary(tokenizer_path)
-    ids = [flat[ends[k] - lengths[k] : ends[k]] for k in np.unique(ats, return_index=True)[1]]
-    decoded = [" ".join(pieces[i]) for i in ids]
+    decoded = [" ".join(pieces[flat[a : a + n]]) for a, n in zip(starts.tolist(), lengths.tolist())]
     # Blocks with equal content have equal names and come together.
     for doc_ids, sizes, places in zip(block["ids"].to_pylist(), block["sizes"].to_pylist(), block["places"]):
         numbers, at = unpacked(places.as_py(), np.int32), 0
         for doc_id, size in zip(doc_ids, sizes):
-            own = numbers[at : at + size].tolist()
+            own = numbers[at : at + size]
             at += size
-            yield doc_id, np.concatenate([np.zeros(0, np.int32), *map(ids.__getitem__, own)]), " ".join(map(decoded.__getitem__, own))
+            counts = lengths[own]
+            ends = np.cumsum(counts)
+            ids = flat[np.arange(counts.sum()) + np.repeat(starts[own] - ends + counts, counts)]
+            yield doc_id, ids, " ".join(map(decoded.__getitem__, own.tolist()))
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text", block_bytes: int = 32 << 20) -> DataFrame:
