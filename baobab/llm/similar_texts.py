@@ -2,15 +2,18 @@
 
 1. A text becomes the set of its five-word shingles. Texts with equal sets
    form one class, so copies are never compared.
-2. MinHash values in bands find candidate pairs of classes. At the threshold
-   of 0.8, a pair misses every one of the 32 bands once in 300,000 times.
+2. MinHash values in bands find candidates: classes that agree in a band. At
+   the threshold of 0.8, a pair misses all 32 bands once in 300,000 times.
 3. Candidates are pruned in a Bayesian way: MinHash values are compared a few
    at a time, and a pair is dropped as soon as the posterior probability that
    its similarity reaches the threshold falls below a tolerance.
 4. What remains is verified on the complete shingle sets.
 
-Links between different texts are the result and are all found; texts with the
-same shingles share them through their class.
+A large group of near copies would give a pair for any two of its members.
+Therefore every class is first compared with one leader per band, and then only
+with classes that are still in another group. This finds the same groups. The
+links within a group are counted afterwards, block against block, and only the
+counts leave a task.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, ShortType, StructType
 
 from baobab.llm.components import connected_components
 from baobab.llm.tables import stored
@@ -56,16 +59,16 @@ def permutations() -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """MinHash values of each non-empty set, one row per set."""
+    """MinHash values of each non-empty set, one row per set; 16 bits of each tell sets apart."""
     joined, starts = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
     factors, offsets = permutations()
     rows = np.empty((len(factors), len(sets)), np.uint32)
     for i, (a, b) in enumerate(zip(factors, offsets)):
         rows[i] = np.minimum.reduceat((joined * a + b) >> np.uint64(32), starts)
-    return rows.T.view(np.int32)
+    return rows.T.astype(np.uint16).view(np.int16)
 
 
-@F.pandas_udf(StructType().add("class", BinaryType()).add("signature", ArrayType(IntegerType())))
+@F.pandas_udf(StructType().add("class", BinaryType()).add("signature", ArrayType(ShortType())))
 def minhash(texts: pd.Series) -> pd.DataFrame:
     """Digest and MinHash values of each text's shingles; null for a text without words."""
     found, group, size = [], [], 0
@@ -132,27 +135,86 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].isNull().alias("no_id"), docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_key"))
 
 
-def similar_classes(classes: DataFrame, docs: DataFrame, threshold: float, tolerance: float) -> DataFrame:
-    """(a, b, similarity) for all pairs of classes that reach the threshold, a < b.
+class Links:
+    """Verified links between classes.
 
-    ``classes`` has (class, signature, row) with the ``row_key`` of one
-    of its texts; ``docs`` has (row, text).
+    ``classes`` has (class, signature, row) with the ``row_key`` of one of its
+    texts; ``docs`` has (row, text).
     """
-    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.slice("signature", b * BAND_ROWS + 1, BAND_ROWS)))
-    banded = classes.select("class", F.explode(bands).alias("band"))
-    candidates = (
-        banded.withColumnRenamed("class", "a")
-        .join(banded.withColumnRenamed("class", "b"), "band")
-        .where("a < b")
-        .select("a", "b")
-        .distinct()
-    )
-    values = lambda side: classes.select(F.col("class").alias(side), F.col("signature").alias(f"{side}_values"))
-    likely = stored(candidates.join(values("a"), "a").join(values("b"), "b").where(still_likely(threshold, tolerance)("a_values", "b_values")).select("a", "b"))
-    wanted = likely.select(F.col("a").alias("class")).union(likely.select("b")).distinct().join(classes.select("class", "row"), "class")
-    sets = stored(docs.join(wanted, "row").groupBy("class").agg(F.min(F.struct("row", "text"))["text"].alias("text")).select("class", shingle_bytes("text").alias("set")))
-    side = lambda name: sets.select(F.col("class").alias(name), F.col("set").alias(f"{name}_set"))
-    return likely.join(side("a"), "a").join(side("b"), "b").select("a", "b", jaccard("a_set", "b_set").alias("similarity")).where(F.col("similarity") >= threshold)
+
+    def __init__(self, classes: DataFrame, docs: DataFrame, threshold: float, tolerance: float):
+        self.classes, self.docs, self.threshold, self.tolerance = classes, docs, threshold, tolerance
+
+    def shared_bands(self) -> DataFrame:
+        """(band, class, leader) for bands of two classes or more; the leader is the smallest of them."""
+        bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.slice("signature", b * BAND_ROWS + 1, BAND_ROWS)))
+        banded = self.classes.select("class", F.explode(bands).alias("band"))
+        leaders = banded.groupBy("band").agg(F.min("class").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+        return stored(banded.join(leaders, "band"))
+
+    def likely(self, pairs: DataFrame) -> DataFrame:
+        values = lambda side: self.classes.select(F.col("class").alias(side), F.col("signature").alias(f"{side}_values"))
+        return stored(pairs.join(values("a"), "a").join(values("b"), "b").where(still_likely(self.threshold, self.tolerance)("a_values", "b_values")).select("a", "b"))
+
+    def sets_of(self, pairs: DataFrame) -> DataFrame:
+        """(class, set) of every class in ``pairs``."""
+        wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct().join(self.classes.select("class", "row"), "class")
+        return stored(self.docs.join(wanted, "row").dropDuplicates(["class"]).select("class", shingle_bytes("text").alias("set")))
+
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        """The ``pairs`` (a, b) that reach the threshold."""
+        likely = self.likely(pairs)
+        sets = self.sets_of(likely)
+        side = lambda name: sets.select(F.col("class").alias(name), F.col("set").alias(f"{name}_set"))
+        return stored(likely.join(side("a"), "a").join(side("b"), "b").where(jaccard("a_set", "b_set") >= self.threshold).select("a", "b"))
+
+    def groups(self) -> DataFrame:
+        """(class, root) of every linked class; classes with one root are linked, directly or through others."""
+        shared = self.shared_bands()
+        first = self.verified(shared.where("class <> leader").select(F.col("leader").alias("a"), F.col("class").alias("b")).distinct())
+        placed = shared.join(connected_components(first).withColumnRenamed("node", "class"), "class", "left").select("band", "class", F.coalesce("root", "class").alias("root"))
+        side = lambda name: placed.select("band", F.col("class").alias(name), F.col("root").alias(f"{name}_root"))
+        apart = side("a").join(side("b"), "band").where("a < b and a_root <> b_root").select("a", "b").distinct()
+        return stored(connected_components(first.union(self.verified(apart))).withColumnRenamed("node", "class"))
+
+    def counted(self, groups: DataFrame, block: int = 400) -> DataFrame:
+        """(class, root, n_links): exact number of linked classes, counted between blocks of about ``block`` members."""
+        sets = self.sets_of(groups.select(F.col("class").alias("a"), F.col("root").alias("b")))
+        sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("n"))
+        members = groups.join(sizes, "root").join(sets, "class").withColumn("own", F.pmod(F.xxhash64("class"), "n").cast("int"))
+        meetings = members.select("root", "class", "set", "own", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("other"))
+        meetings = meetings.select("root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "class", "set")
+        counts = meetings.groupBy("root", "low", "high").applyInPandas(link_counter(self.threshold), "class binary, n long")
+        return groups.join(counts.groupBy("class").agg(F.sum("n").alias("n_links")), "class")
+
+
+def common_shingles(left: list[np.ndarray], right: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """Number of shingles that each set on the left shares with each on the right."""
+    shared = np.intersect1d(np.unique(np.concatenate(left)), np.unique(np.concatenate(right)), assume_unique=True)
+    both = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, len(shared), width):
+        part = shared[at : at + width]
+        a, b = (np.stack([np.isin(part, s, assume_unique=True) for s in sets]).astype(np.float32) for sets in (left, right))
+        both += a @ b.T
+    return both
+
+
+def link_counter(threshold: float):
+    def count(members: pd.DataFrame) -> pd.DataFrame:
+        """Links of each member to the other block, or within the one block that meets itself."""
+        low, high = members["low"].iloc[0], members["high"].iloc[0]
+        sides = [members[members["own"] == k] for k in (low, high)]
+        if not len(sides[0]) or not len(sides[1]):
+            return pd.DataFrame({"class": members["class"], "n": 0})
+        left, right = ([np.frombuffer(s, np.uint64) for s in side["set"]] for side in sides)
+        both = common_shingles(left, right).astype(np.float64)
+        size = lambda sets: np.array([len(s) for s in sets])
+        linked = both / (size(left)[:, None] + size(right)[None, :] - both) >= threshold
+        if low == high:
+            return pd.DataFrame({"class": sides[0]["class"], "n": linked.sum(axis=1) - 1})
+        return pd.DataFrame({"class": pd.concat([side["class"] for side in sides]), "n": np.concatenate([linked.sum(axis=1), linked.sum(axis=0)])})
+
+    return count
 
 
 def join_similar_texts(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6) -> DataFrame:
@@ -170,11 +232,8 @@ def join_similar_texts(docs: DataFrame, threshold: float = 0.8, tolerance: float
     row = row_key(docs)
     read = stored(docs.select(row.alias("row"), minhash("text").alias("m")).select("row", "m.class", "m.signature"))
     classes = stored(read.where("class is not null").groupBy("class").agg(F.min("row").alias("row"), F.any_value("signature").alias("signature")))
-    links = stored(similar_classes(classes, docs.select(row.alias("row"), "text"), threshold, tolerance))
-
-    both = links.select(F.col("a").alias("class")).union(links.select("b"))
-    degrees = both.groupBy("class").agg(F.count("*").alias("n_links"))
-    placed = classes.select("class", "row").join(degrees.join(connected_components(links).withColumnRenamed("node", "class"), "class"), "class", "left")
+    links = Links(classes, docs.select(row.alias("row"), "text"), threshold, tolerance)
+    placed = classes.select("class", "row").join(links.counted(links.groups()), "class", "left")
     placed = placed.withColumn("root", F.coalesce("root", "class"))
     first = placed.groupBy("root").agg(F.min("row").alias("first"))
     groups = placed.join(first, "root").select("class", "first", F.coalesce("n_links", F.lit(0)).alias("n_links"))
