@@ -57,8 +57,16 @@ CUSTOMER_COLUMNS = ("id_client", "email", "prenom", "nom", "nom_complet", "ville
 # -- snapshots ---------------------------------------------------------------
 
 def take_snapshot(warehouse: Warehouse, table: str, batch: DataFrame, key: str, checked, as_of: dt.datetime) -> DataFrame:
-    """Apply one snapshot run to the stored history and commit the new version."""
+    """Apply one snapshot run to the stored history and commit the new version.
+
+    A history that already has changes of ``as_of`` or later is left as it is,
+    so running a snapshot again changes nothing.
+    """
     history = warehouse.read(table) if warehouse.exists(table) else None
+    if history is not None:
+        latest = history.agg(F.greatest(F.max("valid_from"), F.max("valid_to")).alias("t")).select((F.col("t") >= F.lit(as_of)).alias("done")).first()
+        if latest.done:
+            return history
     return warehouse.write(scd2_snapshot(history, batch, key, checked, as_of), table)
 
 
@@ -202,9 +210,12 @@ def incremental_refresh(
        ``run_id``, which cuts the lineage to the fact before any write.
     3. Only those month partitions of the fact are replaced.
 
-    A rerun with the same ``run_id`` reuses the committed staging, so it
-    writes the same partitions again. ``full_refresh`` upserts the whole batch
-    with no lookback and writes the table as a new version.
+    A run that was stopped after staging is resumed from what it staged. A
+    finished run's staging is never used again, whatever the ``run_id`` of the
+    next one. Partition overwrites cannot empty a month; when the last row of a
+    month has moved away, the fact is written as a new version without it.
+    ``full_refresh`` upserts the whole batch with no lookback and writes the
+    table as a new version.
 
     A batch that repeats a key with different content is loaded as it is
     (both rows replace the old one) and logged; ``reject_duplicate_keys``
@@ -228,7 +239,9 @@ def incremental_refresh(
         merged = batch if target is None else upsert(target, batch, [key])
         return warehouse.write(with_month_partition(merged), table, partition_by=[MONTH_PARTITION], contract=None).drop(MONTH_PARTITION)
 
-    if not warehouse.exists(stage_name):
+    progress, months_name = f"_run_{table}", f"_months_{table}_{run_id}"
+    state = warehouse.read(progress).first() if warehouse.exists(progress) else None
+    if state is None or (state.run_id, state.state) != (run_id, "staged"):
         cutoff = lookback_cutoff(target, "date_commande_chargement", lookback_days)
         kept = lookback_filter(batch, cutoff, "date_commande_chargement")
         kept = warehouse.write(kept, f"_batch_{table}_{run_id}")
@@ -236,15 +249,29 @@ def incremental_refresh(
         t = with_month_partition(target)
         k = with_month_partition(kept)
         old_months = t.join(k.select(key), on=key, how="left_semi").select(MONTH_PARTITION)
-        months = k.select(MONTH_PARTITION).unionByName(old_months).distinct()
-        untouched_rows = t.join(F.broadcast(months), on=t[MONTH_PARTITION].eqNullSafe(months[MONTH_PARTITION]), how="left_semi")
-        content = upsert(untouched_rows, k, [key])
-        warehouse.write(content, stage_name)
-    staged = warehouse.read(stage_name)
-    warehouse.overwrite_partitions(staged, table, [MONTH_PARTITION])
+        months = warehouse.write(k.select(MONTH_PARTITION).unionByName(old_months).distinct(), months_name)
+        warehouse.write(upsert(_in_months(t, months), k, [key]), stage_name)
+        warehouse.write(_run_state(warehouse, run_id, "staged"), progress)
+    staged, months = warehouse.read(stage_name), warehouse.read(months_name)
+    if _in_months(months, staged.select(MONTH_PARTITION).distinct(), "left_anti").isEmpty():
+        warehouse.overwrite_partitions(staged, table, [MONTH_PARTITION])
+    else:
+        untouched = _in_months(with_month_partition(target), months, "left_anti")
+        warehouse.write(untouched.unionByName(staged), table, partition_by=[MONTH_PARTITION], contract=None)
+    warehouse.write(_run_state(warehouse, run_id, "loaded"), progress)
     return warehouse.read(table).drop(MONTH_PARTITION)
 
 
+def _run_state(warehouse: Warehouse, run_id: str, state: str) -> DataFrame:
+    return warehouse.spark.range(1).select(F.lit(run_id).alias("run_id"), F.lit(state).alias("state"))
+
+
+def _in_months(rows: DataFrame, months: DataFrame, how: str = "left_semi") -> DataFrame:
+    """``rows`` of the listed months, or of all others with ``how="left_anti"``; a missing month counts as one."""
+    listed = F.broadcast(months.select(F.col(MONTH_PARTITION).alias("_listed")))
+    return rows.join(listed, rows[MONTH_PARTITION].eqNullSafe(F.col("_listed")), how)
+
+
 def _base_fact(spark, source_dir, warehouse: Warehouse, table: str) -> None:
     if warehouse.exists(table):
         return
@@ -270,11 +297,12 @@ def incremental_payments_load(spark, source_dir: str, warehouse: Warehouse | Non
 def lookback_missed_changes(spark, source_dir: str, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Orders of the next extract that the lookback will not load although they are new or changed."""
     target = StoreModel(spark, source_dir).fait_ventes
+    # Without loaded orders there is no cutoff: the next load takes everything and misses nothing.
     cutoff = lookback_cutoff(target, "date_commande_chargement", lookback_days)
     nxt = staging.stage_orders_from(RawSource(spark, source_dir).table("commandes_maj")).distinct()
     nxt = nxt.select("id_commande", "date_commande", F.col("statut").alias("statut_nouveau"))
-    if cutoff is not None:
-        nxt = nxt.where(F.col("date_commande").isNull() | (F.col("date_commande") <= F.lit(cutoff).cast("timestamp_ntz")))
+    missed = F.lit(False) if cutoff is None else F.col("date_commande").isNull() | (F.col("date_commande") <= F.lit(cutoff).cast("timestamp_ntz"))
+    nxt = nxt.where(missed)
     in_target = target.groupBy("id_commande").agg(F.min("statut").alias("statut_cible"), F.lit(True).alias("_present"))
     j = nxt.join(in_target, on="id_commande", how="left")
     raison = F.when(F.col("_present").isNull(), "nouvelle").when(~F.col("statut_cible").eqNullSafe(F.col("statut_nouveau")), "statut_modifie")

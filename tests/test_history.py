@@ -131,3 +131,35 @@ def test_segment_migration_equals_brute_force(spark, sf0001):
     }
     assert got == expected
     assert expected, "the next extract moves at least one customer"
+
+
+def _sales(spark, *lines):
+    """Fact rows (line id, order day, quantity); other columns stay null."""
+    from pyspark.sql.types import StructField, StructType
+
+    from baobab.plans.contracts import contract
+
+    schema = StructType([StructField(f.name, f.dataType) for f in contract("fait_ventes").fields])
+    rows = []
+    for line, day, quantity in lines:
+        known = {"id_ligne": line, "quantite": quantity, "jour_commande": day, "date_commande_chargement": dt.datetime.combine(day, dt.time(9))}
+        rows.append(tuple(known.get(f.name) for f in schema.fields))
+    return spark.createDataFrame(rows, schema)
+
+
+def test_two_days_on_one_warehouse_and_a_month_that_empties(spark):
+    wh = Warehouse.scratch(spark, "test-two-days")
+    day = dt.date
+    load = lambda batch: {(r.id_ligne, r.jour_commande, r.quantite) for r in history_jobs.incremental_refresh(wh, "fait_ventes", "id_ligne", batch).collect()}
+    load(_sales(spark, (1, day(2025, 1, 31), 1), (2, day(2025, 2, 1), 1)))
+    first = load(_sales(spark, (1, day(2025, 2, 1), 1), (3, day(2025, 2, 2), 1)))
+    assert first == {(1, day(2025, 2, 1), 1), (2, day(2025, 2, 1), 1), (3, day(2025, 2, 2), 1)}
+    second = _sales(spark, (4, day(2025, 2, 3), 1), (3, day(2025, 2, 2), 5))
+    assert load(second) == {(1, day(2025, 2, 1), 1), (2, day(2025, 2, 1), 1), (3, day(2025, 2, 2), 5), (4, day(2025, 2, 3), 1)}
+    assert load(second) == load(second)
+
+
+def test_snapshots_can_run_again(spark, sf0001):
+    wh = Warehouse.scratch(spark, "test-snapshots-again")
+    once = sorted(map(tuple, history_jobs.snapshot_products(spark, sf0001, wh).collect()), key=str)
+    assert sorted(map(tuple, history_jobs.snapshot_products(spark, sf0001, wh).collect()), key=str) == once
