@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, StructType
+from pyspark.sql.types import BinaryType, DoubleType, StructType
 
 BUCKET_BITS = 16
 GRAMS = (3, 4, 5)
@@ -60,13 +60,13 @@ class QualityModel:
         return float(1 / (1 + np.exp(-self.bias - self.weights[hashed_features(text)].mean())))
 
 
-@F.pandas_udf(StructType().add("rows", ArrayType(IntegerType())).add("shares", ArrayType(FloatType())))
+@F.pandas_udf(StructType().add("rows", BinaryType()).add("shares", BinaryType()))
 def features_of(texts: pd.Series) -> pd.DataFrame:
-    """Distinct table rows of each text, and the share of its features that each one has."""
+    """Distinct table rows of each text, and the share of its features that each one has, as packed numbers."""
     found = []
     for text in texts:
         rows, counts = np.unique(hashed_features(text or ""), return_counts=True)
-        found.append((rows.astype(np.int32), (counts / max(1, counts.sum())).astype(np.float32)))
+        found.append((rows.astype(np.uint16).tobytes(), (counts / max(1, counts.sum())).astype(np.float32).tobytes()))
     return pd.DataFrame(found, columns=["rows", "shares"])
 
 
@@ -107,8 +107,8 @@ def train_quality_model(labelled: DataFrame, text_column: str = "text", label_co
     """
     text, label = F.col(text_column), F.col(label_column)
     chosen = labelled.where(text.isNotNull() & label.isNotNull()).select(text.alias("text"), label.cast("int").alias("label")).orderBy(F.xxhash64("text"), "text", "label").limit(max_examples)
-    found = chosen.select(features_of("text").alias("f"), "label").select("f.rows", "f.shares", "label").toPandas()
-    examples = [(np.asarray(r, np.int64), np.asarray(s, np.float32), int(y)) for r, s, y in found.itertuples(index=False)]
+    found = chosen.select(features_of("text").alias("f"), "label").select("f.rows", "f.shares", "label").toLocalIterator()
+    examples = [(np.frombuffer(r, np.uint16), np.frombuffer(s, np.float32), y) for r, s, y in found]
     return fit(examples, **options)
 
 
