@@ -10,10 +10,10 @@
 4. What remains is verified on the complete shingle sets.
 
 A large group of near copies would give a pair for any two of its members.
-Therefore every class is first compared with one leader per band, and then only
-with classes that are still in another group. This finds the same groups. The
-links within a group are counted afterwards, block against block, and only the
-counts leave a task.
+Therefore every class is first compared with one leader per band, and then,
+inside tasks, with the members of its bands that are still apart. That gives
+groups of classes that may be similar. Each group is verified block against
+block, and only a count and one link per class leave a task.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, ShortType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, ShortType, StructType
 
 from baobab.llm.components import connected_components
 from baobab.llm.tables import stored
@@ -104,30 +104,50 @@ def fewest_matches(compared: int, threshold: float, tolerance: float) -> int:
     return next(m for m in range(compared + 2) if m > compared or reaches_threshold(m, compared, threshold) >= tolerance)
 
 
-def still_likely(threshold: float, tolerance: float, step: int = 16):
-    """A column function on two signatures: false once the posterior rules the threshold out."""
+def pruning(threshold: float, tolerance: float, step: int = 16):
+    """A function on two tables of signatures: the rows in which the posterior does not rule the threshold out."""
     limits = [(n, fewest_matches(n, threshold, tolerance)) for n in range(step, BANDS * BAND_ROWS + 1, step)]
 
-    def compare(left: pd.Series, right: pd.Series) -> pd.Series:
-        alive = np.arange(len(left))
-        a, b = (np.stack(s.to_numpy()) if len(s) else np.zeros((0, BANDS * BAND_ROWS)) for s in (left, right))
-        matches = np.zeros(len(left), np.int64)
+    def remaining(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        alive, matches = np.arange(len(b)), np.zeros(len(b), np.int64)
         for n, least in limits:
             matches[alive] += (a[alive, n - step : n] == b[alive, n - step : n]).sum(axis=1)
             alive = alive[matches[alive] >= least]
-        return pd.Series(np.isin(np.arange(len(left)), alive))
+        return alive
+
+    return remaining
+
+
+def still_likely(remaining):
+    """The column function for ``remaining``, on two signatures."""
+
+    def compare(left: pd.Series, right: pd.Series) -> pd.Series:
+        if not len(left):
+            return pd.Series([], dtype=bool)
+        return pd.Series(np.isin(np.arange(len(left)), remaining(np.stack(left.to_numpy()), np.stack(right.to_numpy()))))
 
     return F.pandas_udf(compare, BooleanType())
 
 
-@F.pandas_udf(DoubleType())
-def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
-    def one(a: bytes, b: bytes) -> float:
-        a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        return both / (len(a) + len(b) - both)
+def bridge_finder(remaining):
+    """A function on the members of a band: likely pairs that connect members of different roots, none twice."""
+
+    def bridges(members: pd.DataFrame) -> pd.DataFrame:
+        names, own = members["class"].to_numpy(), members["own"].to_numpy()
+        group = np.unique(members["root"].to_numpy(), return_inverse=True)[1]
+        values, found = np.stack(members["signature"].to_numpy()), []
+        across = members["low"].iloc[0] != members["high"].iloc[0]
+        for i in range(len(names)):
+            apart = group != group[i]
+            apart[: i + 1] = False
+            others = np.flatnonzero(apart & (own != own[i]) if across else apart)
+            for j in others[remaining(np.broadcast_to(values[i], (len(others), values.shape[1])), values[others])]:
+                if group[j] != group[i]:
+                    found.append((names[i], names[j]))
+                    group[group == group[j]] = group[i]
+        return pd.DataFrame(found, columns=["a", "b"])
 
-    return pd.Series([one(a, b) for a, b in zip(left, right)], dtype="float64")
+    return bridges
 
 
 def row_key(docs: DataFrame) -> Column:
@@ -135,84 +155,103 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].isNull().alias("no_id"), docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_key"))
 
 
-class Links:
-    """Verified links between classes.
+def block_meetings(members: DataFrame) -> DataFrame:
+    """``members(class, n, ...)`` dealt to ``n`` blocks, once for every two blocks (``low``, ``high``) that meet."""
+    own = F.pmod(F.xxhash64("class"), "n").cast("int")
+    met = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+    return met.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("n", "other")
+
+
+def likely_groups(classes: DataFrame, threshold: float, tolerance: float, block: int = 10_000) -> DataFrame:
+    """(class, root) of the classes that may be similar to another one, directly or through others.
 
-    ``classes`` has (class, signature, row) with the ``row_key`` of one of its
-    texts; ``docs`` has (row, text).
+    ``classes`` has (class, signature). ``block`` is the number of signatures
+    that a task holds of a band with many members.
     """
+    remaining = pruning(threshold, tolerance)
+    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.slice("signature", b * BAND_ROWS + 1, BAND_ROWS)))
+    banded = classes.select("class", F.explode(bands).alias("band"))
+    leaders = banded.groupBy("band").agg(F.min("class").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = stored(banded.join(leaders, "band"))
 
-    def __init__(self, classes: DataFrame, docs: DataFrame, threshold: float, tolerance: float):
-        self.classes, self.docs, self.threshold, self.tolerance = classes, docs, threshold, tolerance
-
-    def shared_bands(self) -> DataFrame:
-        """(band, class, leader) for bands of two classes or more; the leader is the smallest of them."""
-        bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.slice("signature", b * BAND_ROWS + 1, BAND_ROWS)))
-        banded = self.classes.select("class", F.explode(bands).alias("band"))
-        leaders = banded.groupBy("band").agg(F.min("class").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-        return stored(banded.join(leaders, "band"))
-
-    def likely(self, pairs: DataFrame) -> DataFrame:
-        values = lambda side: self.classes.select(F.col("class").alias(side), F.col("signature").alias(f"{side}_values"))
-        return stored(pairs.join(values("a"), "a").join(values("b"), "b").where(still_likely(self.threshold, self.tolerance)("a_values", "b_values")).select("a", "b"))
-
-    def sets_of(self, pairs: DataFrame) -> DataFrame:
-        """(class, set) of every class in ``pairs``."""
-        wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct().join(self.classes.select("class", "row"), "class")
-        return stored(self.docs.join(wanted, "row").dropDuplicates(["class"]).select("class", shingle_bytes("text").alias("set")))
-
-    def verified(self, pairs: DataFrame) -> DataFrame:
-        """The ``pairs`` (a, b) that reach the threshold."""
-        likely = self.likely(pairs)
-        sets = self.sets_of(likely)
-        side = lambda name: sets.select(F.col("class").alias(name), F.col("set").alias(f"{name}_set"))
-        return stored(likely.join(side("a"), "a").join(side("b"), "b").where(jaccard("a_set", "b_set") >= self.threshold).select("a", "b"))
-
-    def groups(self) -> DataFrame:
-        """(class, root) of every linked class; classes with one root are linked, directly or through others."""
-        shared = self.shared_bands()
-        first = self.verified(shared.where("class <> leader").select(F.col("leader").alias("a"), F.col("class").alias("b")).distinct())
-        placed = shared.join(connected_components(first).withColumnRenamed("node", "class"), "class", "left").select("band", "class", F.coalesce("root", "class").alias("root"))
-        side = lambda name: placed.select("band", F.col("class").alias(name), F.col("root").alias(f"{name}_root"))
-        apart = side("a").join(side("b"), "band").where("a < b and a_root <> b_root").select("a", "b").distinct()
-        return stored(connected_components(first.union(self.verified(apart))).withColumnRenamed("node", "class"))
-
-    def counted(self, groups: DataFrame, block: int = 400) -> DataFrame:
-        """(class, root, n_links): exact number of linked classes, counted between blocks of about ``block`` members."""
-        sets = self.sets_of(groups.select(F.col("class").alias("a"), F.col("root").alias("b")))
-        sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("n"))
-        members = groups.join(sizes, "root").join(sets, "class").withColumn("own", F.pmod(F.xxhash64("class"), "n").cast("int"))
-        meetings = members.select("root", "class", "set", "own", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("other"))
-        meetings = meetings.select("root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "class", "set")
-        counts = meetings.groupBy("root", "low", "high").applyInPandas(link_counter(self.threshold), "class binary, n long")
-        return groups.join(counts.groupBy("class").agg(F.sum("n").alias("n_links")), "class")
+    values = lambda side: classes.select(F.col("class").alias(side), F.col("signature").alias(f"{side}_values"))
+    pairs = shared.where("class <> leader").select(F.col("leader").alias("a"), F.col("class").alias("b")).distinct()
+    first = stored(pairs.join(values("a"), "a").join(values("b"), "b").where(still_likely(remaining)("a_values", "b_values")).select("a", "b"))
+
+    placed = shared.join(connected_components(first).withColumnRenamed("node", "class"), "class", "left").select("band", "class", F.coalesce("root", "class").alias("root"))
+    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.count("*") / block).cast("int").alias("n")).where("low <> high").select("band", "n")
+    members = block_meetings(placed.join(mixed, "band").join(classes.select("class", "signature"), "class"))
+    bridges = members.groupBy("band", "low", "high").applyInPandas(bridge_finder(remaining), "a binary, b binary")
+    return stored(connected_components(first.union(bridges)).withColumnRenamed("node", "class"))
+
+
+def verified_links(groups: DataFrame, sets: DataFrame, threshold: float, block: int = 1_000, block_bytes: int = 16 << 20) -> DataFrame:
+    """(class, n_links, linked) for ``groups(class, root)`` and their ``sets(class, set)``.
+
+    ``n_links`` is the exact number of linked classes; the classes in ``linked``
+    connect all that are linked, directly or through others. Blocks have about
+    ``block`` members, or fewer if their sets exceed ``block_bytes``.
+    """
+    members = groups.join(sets, "class")
+    sizes = members.groupBy("root").agg(F.ceil(F.greatest(F.count("*") / block, F.sum(F.length("set")) / block_bytes)).cast("int").alias("n"))
+    met = block_meetings(members.join(sizes, "root"))
+    found = met.groupBy("root", "low", "high").applyInPandas(link_counter(threshold), "class binary, n long, linked binary")
+    return stored(found.groupBy("class").agg(F.sum("n").alias("n_links"), F.collect_set("linked").alias("linked")))
+
+
+def shared_table(sets: list[np.ndarray], shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(set, place in ``shared``) of every shingle in ``shared``, by place."""
+    owner, joined = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
+    place = np.minimum(np.searchsorted(shared, joined), len(shared) - 1)
+    hit = shared[place] == joined
+    order = np.argsort(place[hit], kind="stable")
+    return owner[hit][order], place[hit][order]
 
 
 def common_shingles(left: list[np.ndarray], right: list[np.ndarray], width: int = 4096) -> np.ndarray:
     """Number of shingles that each set on the left shares with each on the right."""
     shared = np.intersect1d(np.unique(np.concatenate(left)), np.unique(np.concatenate(right)), assume_unique=True)
     both = np.zeros((len(left), len(right)), np.float32)
+    if not len(shared):
+        return both
+    tables = [(len(sets), *shared_table(sets, shared)) for sets in (left, right)]
     for at in range(0, len(shared), width):
-        part = shared[at : at + width]
-        a, b = (np.stack([np.isin(part, s, assume_unique=True) for s in sets]).astype(np.float32) for sets in (left, right))
-        both += a @ b.T
+        parts = []
+        for n, owner, place in tables:
+            here = slice(*np.searchsorted(place, (at, at + width)))
+            part = np.zeros((n, width), np.float32)
+            part[owner[here], place[here] - at] = 1
+            parts.append(part)
+        both += parts[0] @ parts[1].T
     return both
 
 
+def first_connected(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric table of links, the first row it is connected to."""
+    label = np.full(len(linked), -1)
+    for i in range(len(linked)):
+        reached = np.array([i] if label[i] < 0 else [], np.int64)
+        while len(reached):
+            label[reached] = i
+            reached = np.flatnonzero(linked[reached].any(axis=0) & (label < 0))
+    return label
+
+
 def link_counter(threshold: float):
     def count(members: pd.DataFrame) -> pd.DataFrame:
         """Links of each member to the other block, or within the one block that meets itself."""
         low, high = members["low"].iloc[0], members["high"].iloc[0]
-        sides = [members[members["own"] == k] for k in (low, high)]
-        if not len(sides[0]) or not len(sides[1]):
-            return pd.DataFrame({"class": members["class"], "n": 0})
-        left, right = ([np.frombuffer(s, np.uint64) for s in side["set"]] for side in sides)
-        both = common_shingles(left, right).astype(np.float64)
-        size = lambda sets: np.array([len(s) for s in sets])
-        linked = both / (size(left)[:, None] + size(right)[None, :] - both) >= threshold
-        if low == high:
-            return pd.DataFrame({"class": sides[0]["class"], "n": linked.sum(axis=1) - 1})
-        return pd.DataFrame({"class": pd.concat([side["class"] for side in sides]), "n": np.concatenate([linked.sum(axis=1), linked.sum(axis=0)])})
+        members = members.sort_values("own", kind="stable")
+        names, sets = members["class"].to_numpy(), [np.frombuffer(s, np.uint64) for s in members["set"]]
+        size, cut = np.array([len(s) for s in sets]), int((members["own"] == low).sum())
+        linked = np.zeros((len(sets), len(sets)), bool)
+        rows, columns = (slice(None), slice(None)) if low == high else (slice(cut), slice(cut, None))
+        if sets[rows] and sets[columns]:
+            both = common_shingles(sets[rows], sets[columns]).astype(np.float64)
+            linked[rows, columns] = both / (size[rows, None] + size[None, columns] - both) >= threshold
+        linked |= linked.T
+        np.fill_diagonal(linked, False)
+        return pd.DataFrame({"class": names, "n": linked.sum(axis=1), "linked": names[first_connected(linked)]})
 
     return count
 
@@ -232,8 +271,12 @@ def join_similar_texts(docs: DataFrame, threshold: float = 0.8, tolerance: float
     row = row_key(docs)
     read = stored(docs.select(row.alias("row"), minhash("text").alias("m")).select("row", "m.class", "m.signature"))
     classes = stored(read.where("class is not null").groupBy("class").agg(F.min("row").alias("row"), F.any_value("signature").alias("signature")))
-    links = Links(classes, docs.select(row.alias("row"), "text"), threshold, tolerance)
-    placed = classes.select("class", "row").join(links.counted(links.groups()), "class", "left")
+    likely = likely_groups(classes, threshold, tolerance)
+    texts = docs.select(row.alias("row"), "text").join(likely.join(classes.select("class", "row"), "class").select("class", "row"), "row")
+    sets = stored(texts.dropDuplicates(["class"]).select("class", shingle_bytes("text").alias("set")))
+    links = verified_links(likely, sets, threshold)
+    groups = connected_components(links.select(F.col("class").alias("a"), F.explode("linked").alias("b"))).withColumnRenamed("node", "class")
+    placed = classes.select("class", "row").join(links.select("class", "n_links"), "class", "left").join(groups, "class", "left")
     placed = placed.withColumn("root", F.coalesce("root", "class"))
     first = placed.groupBy("root").agg(F.min("row").alias("first"))
     groups = placed.join(first, "root").select("class", "first", F.coalesce("n_links", F.lit(0)).alias("n_links"))
