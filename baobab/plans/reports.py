@@ -6,7 +6,9 @@ so the cards, charts and slices always add up to the same official revenue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from baobab.functions import safe_int
@@ -32,6 +34,42 @@ def kpi_cards(spark, source_dir: str) -> DataFrame:
     return kpi_cards_of(StoreModel(spark, source_dir))
 
 
+#: What governed metrics can be sliced and filtered by.
+DIMENSIONS = {"jour_commande": "date", "statut": "string", "canal": "string", "id_client": "bigint", "id_produit": "bigint"}
+GRAINS = ("day", "week", "month", "quarter", "year")
+
+
+def query_metrics(
+    spark,
+    source_dir: str,
+    metriques: Sequence[str] = HEADLINE,
+    par: Sequence[str] = ("jour_commande", "canal", "id_produit"),
+    grain: str = "quarter",
+    filtre: Column | str | None = None,
+) -> DataFrame:
+    """Any of the headline metrics by any dimensions, with order days grouped by ``grain``.
+
+    ``filtre`` is a condition on the dimensions and applies to single lines.
+    Distinct orders and ratios are computed at the grain asked for. Columns of
+    metrics and dimensions that were not asked for are NULL.
+    """
+    unknown = [*set(metriques).difference(HEADLINE), *set(par).difference(DIMENSIONS), *{grain}.difference(GRAINS)]
+    if unknown:
+        raise ValueError(f"not a metric, dimension or grain: {unknown}")
+    sales = StoreModel(spark, source_dir).fait_ventes
+    if filtre is not None:
+        condition = F.expr(filtre) if isinstance(filtre, str) else filtre
+        # Conditions on other columns fail here.
+        spark.createDataFrame([], ", ".join(map(" ".join, DIMENSIONS.items()))).where(condition)
+        sales = sales.where(condition)
+    day = F.col("jour_commande")
+    keys = {"periode" if d == "jour_commande" else d: (day if grain == "day" else F.trunc(day, grain)) if d == "jour_commande" else F.col(d) for d in par}
+    found = sales_metrics().query(sales, list(dict.fromkeys(metriques)), by=[c.alias(name) for name, c in keys.items()])
+    types = {"periode": "date"} | {d: t for d, t in DIMENSIONS.items() if d != "jour_commande"}
+    types |= {name: "double" if name in SalesMetrics.RATIOS else "bigint" for name in HEADLINE}
+    return found.select(*[F.col(c) if c in found.columns else F.lit(None).cast(t).alias(c) for c, t in types.items()])
+
+
 def metrics_by_day_channel(spark, source_dir: str) -> DataFrame:
     """Governed metrics by order day and channel, the finest grain of the semantic layer."""
     m = StoreModel(spark, source_dir)

@@ -53,12 +53,18 @@ def typed_customers(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_customers_from(raw: DataFrame) -> DataFrame:
+def stage_customers_from(raw: DataFrame, merge_missing_email: bool = True) -> DataFrame:
     """One survivor per normalized e-mail: earliest sign-up day, then lowest id (NULLs first).
 
-    All NULL e-mails form one group, as do all blank ones.
+    All NULL e-mails form one group, as do all blank ones. Without
+    ``merge_missing_email``, customers that have no e-mail stay apart, one row
+    per id.
     """
-    return dedupe_survivor(typed_customers(raw), keys=["email"], order=["date_inscription", "id_client"])
+    typed = typed_customers(raw)
+    if merge_missing_email:
+        return dedupe_survivor(typed, keys=["email"], order=["date_inscription", "id_client"])
+    apart = typed.withColumn("_own_id", F.when(F.col("is_missing_email"), F.col("id_client")))
+    return dedupe_survivor(apart, keys=["email", "_own_id"], order=["date_inscription", "id_client"]).drop("_own_id")
 
 
 def customer_identity_map_from(raw: DataFrame, survivors: DataFrame | None = None) -> DataFrame:
@@ -139,9 +145,9 @@ def _raw(spark, source_dir, name):
     return RawSource(spark, source_dir).table(name)
 
 
-def stage_customers(spark, source_dir: str, table: str = "clients_brut") -> DataFrame:
+def stage_customers(spark, source_dir: str, table: str = "clients_brut", merge_missing_email: bool = True) -> DataFrame:
     """Type and clean raw customers and keep one survivor per normalized e-mail."""
-    return stage_customers_from(_raw(spark, source_dir, table))
+    return stage_customers_from(_raw(spark, source_dir, table), merge_missing_email)
 
 
 def stage_products(spark, source_dir: str, table: str = "produits") -> DataFrame:
