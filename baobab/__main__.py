@@ -32,7 +32,8 @@ def main(argv: list[str] | None = None) -> int:
     from baobab.plans.quality_suite import QualityGateError
     from baobab.sources.warehouse import Warehouse
 
-    spark = SparkSession.builder.appName(f"baobab-{args.job}").getOrCreate()
+    # Order times carry no zone; UTC has no hour that daylight saving skips.
+    spark = SparkSession.builder.appName(f"baobab-{args.job}").config("spark.sql.session.timeZone", "UTC").getOrCreate()
     wh = Warehouse(spark, args.warehouse)
     try:
         if args.job == "full-build":

@@ -15,6 +15,7 @@ from baobab.operators.classify import first_match
 from baobab.operators.joins import attach_scalar
 from baobab.operators.metrics import pct_half_up
 from baobab.plans.model import UNKNOWN_CUSTOMER, StoreModel
+from baobab.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -155,14 +156,14 @@ class Marts:
 
 # -- entry points over a folder of raw extracts -------------------------------
 
-def customer_rfm(spark, source_dir: str) -> DataFrame:
-    """Per customer recency, frequency and value over official sales."""
-    return Marts(StoreModel(spark, source_dir)).rfm
+def customer_rfm(spark, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Per customer recency, frequency and value over official sales, written as ``mart_decision_clients``."""
+    return (warehouse or Warehouse.scratch(spark, "marts")).write(Marts(StoreModel(spark, source_dir)).rfm, "mart_decision_clients")
 
 
-def product_performance(spark, source_dir: str) -> DataFrame:
-    """Per product quantity, orders, revenue, margin and margin percent; unsold at zero."""
-    return Marts(StoreModel(spark, source_dir)).perf
+def product_performance(spark, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Per product quantity, orders, revenue and margin, unsold at zero, written as ``mart_decision_produits``."""
+    return (warehouse or Warehouse.scratch(spark, "marts")).write(Marts(StoreModel(spark, source_dir)).perf, "mart_decision_produits")
 
 
 def classify_customers(spark, source_dir: str, thresholds: CustomerThresholds = CustomerThresholds()) -> DataFrame:
@@ -187,8 +188,6 @@ def decision_labels(spark, source_dir: str, warehouse=None) -> DataFrame:
     """Every customer and product label as one flat decision table, written back for dashboards."""
     import logging
 
-    from baobab.sources.warehouse import Warehouse
-
     wh = warehouse or Warehouse.scratch(spark, "decisions")
     written, n = write_decisions(wh, Marts(StoreModel(spark, source_dir)).decisions())
     logging.getLogger(__name__).info("mart_decisions: %d rows", n)

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -63,6 +64,11 @@ def enforce_schema(df: DataFrame, expected: StructType, table: str = "table") ->
     return df.select([f.name for f in expected.fields])
 
 
+def clustered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` with rows of one folder in few tasks, so a write makes few files; large folders are split."""
+    return df.hint("rebalance", *[F.col(c) for c in columns])
+
+
 class Warehouse:
     """Versioned Parquet tables under one root folder."""
 
@@ -142,6 +148,8 @@ class Warehouse:
                     raise SchemaDriftError(f"{name}: existing table differs from its contract: {drift}")
         versions = self._all_versions(name)
         target = f"{self.root}/{name}/v{(versions[-1] + 1 if versions else 1):06d}"
+        if partition_by:
+            df = clustered(df, partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -160,7 +168,7 @@ class Warehouse:
         previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+            clustered(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         return self.spark.read.parquet(path)

@@ -17,6 +17,7 @@ from baobab.functions import lower_trim, safe_int, snake_code
 from baobab.operators.history import upsert
 from baobab.sources.raw import RAW_COLUMNS, raw_schema
 from baobab.sources.warehouse import Warehouse
+from baobab.streaming.sales import checkpoint_name
 
 FLAGS = "drapeaux_paiements"
 
@@ -50,7 +51,7 @@ def run_payment_flags_stream(spark: SparkSession, payments_path: str, warehouse:
     flags = payment_flags(typed_attempts(raw).dropDuplicates())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        marker = f"_lot_paiements_{batch_id}"
+        marker = f"_lot_paiements_{checkpoint_name(checkpoint)}_{batch_id}"
         if warehouse.exists(marker):
             return
         updated = batch.select(*flags.columns)

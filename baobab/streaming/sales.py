@@ -15,11 +15,16 @@ folders; each micro-batch, in ``foreachBatch``:
 
 Every write is a new committed table version, and a batch marks itself done
 only after its last write, so a restart replays an unfinished batch and
-skips a finished one: no change is lost or applied twice.
+skips a finished one: no change is lost or applied twice. The days that a
+batch affects are stored before the fact changes, because a replay could no
+longer see which day a sale has left. Marks belong to one checkpoint: batch
+numbers begin again with a new one.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,10 +65,16 @@ def daily_official_revenue(fact: DataFrame) -> DataFrame:
     )
 
 
+def checkpoint_name(checkpoint: str) -> str:
+    """A short name for one checkpoint, for use in table names."""
+    return sha256(checkpoint.encode()).hexdigest()[:12]
+
+
 class SalesFactStream:
     """State, fact and daily revenue tables of the streaming sales fact."""
 
-    def __init__(self, warehouse: Warehouse, products: DataFrame, id_map: DataFrame):
+    def __init__(self, warehouse: Warehouse, products: DataFrame, id_map: DataFrame, checkpoint: str = ""):
+        self.run = checkpoint_name(checkpoint)
         self.wh = warehouse
         self.products = products
         self.id_map = id_map
@@ -72,7 +83,7 @@ class SalesFactStream:
         return self.wh.read(name) if self.wh.exists(name) else None
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        marker = f"_lot_{batch_id}"
+        marker = f"_lot_{self.run}_{batch_id}"
         if self.wh.exists(marker):
             return
         spark = batch.sparkSession
@@ -93,16 +104,19 @@ class SalesFactStream:
         touched_lines = new_lines.join(touched_orders, on="id_commande", how="left_semi")
         o = resolved_orders(new_orders.join(touched_orders, on="id_commande", how="left_semi"), self.id_map)
         changed = build_fact_sales(touched_lines, o, self.products)
-        changed = self.wh.write(changed, f"_changements_{batch_id}")
+        changed = self.wh.write(changed, f"_changements_{self.run}_{batch_id}")
 
         old_fact = self._read(FACT)
+        days_name = f"_jours_{self.run}_{batch_id}"
+        if not self.wh.exists(days_name):
+            days = changed.select("jour_commande")
+            if old_fact is not None:
+                days = days.unionByName(old_fact.join(changed.select("id_ligne"), on="id_ligne", how="left_semi").select("jour_commande"))
+            self.wh.write(days.distinct(), days_name)
+        days = self.wh.read(days_name)
         fact = changed if old_fact is None else upsert(old_fact, changed, ["id_ligne"])
         fact = self.wh.write(fact, FACT)
 
-        days = changed.select("jour_commande")
-        if old_fact is not None:
-            days = days.unionByName(old_fact.join(changed.select("id_ligne"), on="id_ligne", how="left_semi").select("jour_commande"))
-        days = self.wh.write(days.distinct(), f"_jours_{batch_id}")
         fresh = daily_official_revenue(fact.join(days, on=fact["jour_commande"].eqNullSafe(days["jour_commande"]), how="left_semi"))
         old_daily = self._read(DAILY)
         if old_daily is None:
@@ -132,7 +146,7 @@ def run_sales_fact_stream(
     """
     products = warehouse.write(products.select("id_produit", "prix_unitaire", "cout_unitaire"), "_produits_flux")
     id_map = warehouse.write(id_map, "_correspondance_flux")
-    job = SalesFactStream(warehouse, products, id_map)
+    job = SalesFactStream(warehouse, products, id_map, checkpoint)
     events = _tagged(spark, orders_path, "commandes", "order", files_per_trigger).unionByName(
         _tagged(spark, lines_path, "lignes_commande", "line", files_per_trigger)
     )

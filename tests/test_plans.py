@@ -11,15 +11,15 @@ QUERIES = {
     "revenue_by_country": reports.revenue_by_country,
     "kpi_cards": reports.kpi_cards,
     "sales_star_view": reports.sales_star_view,
-    "customer_rfm": marts.customer_rfm,
-    "product_performance": marts.product_performance,
+    "customer_rfm": lambda spark, folder: marts.Marts(StoreModel(spark, folder)).rfm,
+    "product_performance": lambda spark, folder: marts.Marts(StoreModel(spark, folder)).perf,
     "stage_payments": staging.stage_payments,
     "customer_identity_map": staging.customer_identity_map,
     "top_values_profile": profiling.top_values_profile,
     "column_profile": profiling.column_profile,
     "unique_violations": quality_suite.unique_violations,
     "link_sale": vault_model.link_sale,
-    "label_rule_counts": graph_model.label_rule_counts,
+    "label_rule_counts": lambda spark, folder: graph_model.Graph(spark, folder).label_counts(),
 }
 
 
@@ -36,7 +36,7 @@ def test_no_python_udf_and_no_unbounded_product(spark, sf0001, name):
 
 def test_only_one_row_sides_are_crossed(spark, sf0001):
     # customer_rfm crosses every customer with the one-row reference date only.
-    plan = _plan(marts.customer_rfm(spark, sf0001))
+    plan = _plan(QUERIES["customer_rfm"](spark, sf0001))
     nested = re.findall(r"BroadcastNestedLoopJoin", plan)
     assert len(nested) <= 1
 

@@ -61,3 +61,37 @@ def test_payment_flags_take_a_late_lower_success_as_first(spark):
     out = {r.id_commande: r for r in run_payment_flags_stream(spark, f"{root}/p", wh, f"{root}/ck").collect()}
     assert (out[1].nb_tentatives, out[1].premier_succes, out[1].encaisse, out[1].nb_doublons, out[1].nb_echecs) == (3, 11, 500, 1, 1)
     assert (out[2].nb_tentatives, out[2].premier_succes, out[2].encaisse, out[2].nb_doublons, out[2].nb_echecs) == (2, 20, 800, 1, 0)
+
+
+def test_a_replay_after_the_fact_was_written_retracts_the_old_day(spark, monkeypatch):
+    import pytest
+
+    root = _root(spark)
+    # Made-up order that moves from one day to the next in the second arrival.
+    _drop(spark, f"{root}/o/part=1", "commandes", [("10", "5", "2025-12-01 10:00:00", "livree", "site_web")])
+    _drop(spark, f"{root}/l/part=1", "lignes_commande", [("1", "10", "7", "2")])
+    products = spark.createDataFrame([(7, 100, 60)], "id_produit bigint, prix_unitaire bigint, cout_unitaire bigint")
+    id_map = spark.createDataFrame([(5, 5)], "id_client bigint, id_client_valide bigint")
+    wh = Warehouse(spark, f"{root}/wh")
+    run = lambda checkpoint: run_sales_fact_stream(spark, f"{root}/o", f"{root}/l", products, id_map, wh, f"{root}/{checkpoint}")
+    run("ck")
+    _drop(spark, f"{root}/o/part=2", "commandes", [("10", "5", "2025-12-02 10:00:00", "livree", "site_web")])
+    write = Warehouse.write
+
+    def stop_before_daily(self, df, name, *args, **options):
+        if name == DAILY:
+            raise RuntimeError("stopped for the test")
+        return write(self, df, name, *args, **options)
+
+    monkeypatch.setattr(Warehouse, "write", stop_before_daily)
+    with pytest.raises(Exception):
+        run("ck")
+    monkeypatch.setattr(Warehouse, "write", write)
+    run("ck")
+    daily = lambda: {r.jour_commande: r.ca_officiel for r in wh.read(DAILY).collect()}
+    assert daily() == {dt.date(2025, 12, 2): 200}
+
+    # A new checkpoint numbers its batches from 0 again; new files still count.
+    _drop(spark, f"{root}/l/part=3", "lignes_commande", [("2", "10", "7", "1")])
+    run("another")
+    assert daily() == {dt.date(2025, 12, 2): 300}
