@@ -212,10 +212,11 @@ def relationship_failures(child: DataFrame, col: str, parent: DataFrame, parent_
     return drop_matching(child.where(F.col(col).isNotNull()), keys, col)
 
 
-def vault_relationship_checks_of(tables: dict[str, DataFrame]) -> DataFrame:
+def vault_relationship_checks_of(tables: dict[str, DataFrame], keep=lambda name, rows: rows) -> DataFrame:
+    """One row per vault check; ``keep`` may store the failing rows of each and return them."""
     rows = None
     for child, col, parent, pcol, severity in VAULT_CHECKS:
-        n = relationship_failures(tables[child], col, tables[parent], pcol).agg(F.count(F.lit(1)).cast("long").alias("echecs"))
+        n = keep(f"{child}_{col}", relationship_failures(tables[child], col, tables[parent], pcol)).agg(F.count(F.lit(1)).cast("long").alias("echecs"))
         r = n.select(
             F.lit(f"{child}.{col}").alias("verification"),
             F.lit(parent).alias("parent"),
