@@ -36,8 +36,13 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
+# Lines of a key end in line breaks, which JSON and source code write as backslash and letter; white space can surround them.
+BLANK = r"(?:[ \t]|\\+t)*+"
+LINE_BREAK = rf"{BLANK}(?:(?:[\r\n]|\\+[rn]){BLANK})++"
 # A DER sequence starts with byte 0x30: "M" in base64, "30" in hexadecimal.
-KEY_BASE64 = re.compile(r"(?<![A-Za-z0-9+/=])(?:M[A-Za-z0-9+/]{39}|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]*(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+KEY_LINE = re.compile(r"(?:(?<![A-Za-z0-9+/=])|(?<=\\[nrt]))(?:M[A-Za-z0-9+/]{39}|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]*+")
+MORE_LINES = re.compile(rf"(?:{LINE_BREAK}[A-Za-z0-9+/]++)*+")
+KEY_PART = re.compile(rf"{LINE_BREAK}|([A-Za-z0-9+/]++)")
 KEY_HEX = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{78,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(e[wy][A-Za-z0-9_-]{8,})\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 
@@ -107,17 +112,29 @@ def openssh_private_key(data: bytes) -> int | None:
     return at if at <= len(data) else None
 
 
+def may_begin_key(line: str) -> bool:
+    """Whether a first line of base64 text begins like a private key: with a sequence whose first member is 0 or 1, or with OpenSSH's name."""
+    data = base64.b64decode(line[:16])
+    outer = der_header(data)
+    return OPENSSH.startswith(data) or outer is not None and data[outer[1] : outer[1] + 3] in (b"\2\1\0", b"\2\1\1")
+
+
 def key_spans(text: str) -> Iterator[Span]:
-    for m in KEY_BASE64.finditer(text):
-        places = [i for i in range(*m.span()) if text[i] not in "\r\n="]
-        whole = "".join(text[i] for i in places)
+    at = 0
+    while m := KEY_LINE.search(text, at):
+        at = m.end()
+        if not may_begin_key(m[0]):
+            continue
+        end = MORE_LINES.match(text, at).end()
+        places = [i for part in KEY_PART.finditer(text, m.start(), end) if part[1] for i in range(*part.span())]
+        whole = "".join(map(text.__getitem__, places))
         data = base64.b64decode(whole[: len(whole) // 4 * 4] + (whole[len(whole) // 4 * 4 :] + "==")[:4] * (len(whole) % 4 > 1))
         length = der_private_key(data) or openssh_private_key(data)
         if length:
-            end = places[-(-length * 4 // 3) - 1] + 1
-            while end < m.end() and text[end] == "=":
-                end += 1
-            yield "key", m.start(), end
+            at = places[-(-length * 4 // 3) - 1] + 1
+            while text[at : at + 1] == "=":
+                at += 1
+            yield "key", m.start(), at
     for m in KEY_HEX.finditer(text):
         length = der_private_key(binascii.unhexlify(m[0][: len(m[0]) // 2 * 2]))
         if length:

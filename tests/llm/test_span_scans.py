@@ -47,6 +47,18 @@ def test_keys_are_confirmed_by_their_structure():
     assert not [s for s in secret_spans(base64.b64encode(bytes(broken)).decode()) if s[0] == "key"]
 
 
+def test_keys_with_escaped_breaks_and_indented_lines():
+    key = base64.b64encode(rsa_key()).decode()
+    lines = [key[i : i + 64] for i in range(0, len(key), 64)]
+    for gap in ("\\n", "\\r\\n", "\\\\n", "\n    ", " \r\n\t", "\\n  "):
+        body = gap.join(lines)
+        text = f'"-----BEGIN PRIVATE KEY-----{gap}{body}{gap}-----END PRIVATE KEY-----"'
+        assert [s for s in secret_spans(text) if s[0] == "key"] == [("key", text.index("M"), text.index("M") + len(body))], repr(gap)
+        assert lines[-1] not in redact(text) and lines[1] not in redact(text)
+    # A line that only looks like the beginning of a key does not hide the key behind it.
+    assert [s[1] for s in secret_spans("M" * 44 + "\n" + key)] == [45]
+
+
 def test_openssh_key_and_signed_token():
     field = lambda b: len(b).to_bytes(4, "big") + b
     ssh = secret_scan.OPENSSH + field(b"none") + field(b"none") + field(b"") + (1).to_bytes(4, "big") + field(b"p" * 51) + field(b"s" * 136)
