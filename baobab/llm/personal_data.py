@@ -68,8 +68,8 @@ def pattern_spans(text: str) -> list[Span]:
 
 # -- numbers recognised by the model ---------------------------------------
 
-#: Runs of digits, capitals and separators with six digits or more: where a personal number can be.
-RUN = re.compile(r"(?<![A-Za-z0-9])(?:[A-Z]{2}(?=[0-9]{2}))?\(?[0-9](?:[ ()./-]{0,2}[A-Z0-9])++(?![a-z])")
+#: Groups of digits and capitals with separators between them: where a personal number can be. A group that goes on in lower case is a word.
+RUN = re.compile(r"(?<![A-Za-z0-9])(?:[A-Z]{2}(?=[0-9]{2}))?\(?[0-9][A-Z0-9]*+(?![a-z])(?:[ ()./-]{1,2}+[A-Z0-9]++(?![a-z]))*+")
 TOKEN = re.compile(r"[A-Z]+|[0-9]+|[^A-Z0-9]")
 WORD = re.compile(r"[^\W\d_]+")
 CONTEXT_CHARS = 40
@@ -112,17 +112,16 @@ def lattice_of(run: str, context: str) -> tuple[list[re.Match], Lattice]:
 
 
 def model_spans(text: str, model: SpanModel, taken: list[Span]) -> Iterator[Span]:
-    """What the model finds in runs of digits that no fixed pattern has claimed."""
-    busy = sorted((a, b) for _, a, b in taken)
+    """What the model finds in runs of digits, in the text between the findings of the fixed patterns."""
     at = 0
-    for m in RUN.finditer(text):
-        while at < len(busy) and busy[at][1] <= m.start():
-            at += 1
-        if at < len(busy) and busy[at][0] < m.end() or len(digits(m[0])) < 6:
-            continue
-        tokens, lattice = lattice_of(m[0], text[max(0, m.start() - CONTEXT_CHARS) : m.start()])
-        for i, j, kind in model.best(len(tokens), lattice):
-            yield kind, m.start() + tokens[i].start(), m.start() + tokens[j - 1].end()
+    for start, end in [*sorted((a, b) for _, a, b in taken), (len(text), len(text))]:
+        for m in RUN.finditer(text, at, max(at, start)):
+            if len(digits(m[0])) < 6:
+                continue
+            tokens, lattice = lattice_of(m[0], text[max(0, m.start() - CONTEXT_CHARS) : m.start()])
+            for i, j, kind in model.best(len(tokens), lattice):
+                yield kind, m.start() + tokens[i].start(), m.start() + tokens[j - 1].end()
+        at = max(at, end)
 
 
 #: Words that introduce each kind of number, in English, French, German and Spanish.

@@ -117,3 +117,15 @@ def test_numbers_in_prose_are_left_alone():
     model = personal_data.trained_model()
     for text in ("In 2019 there were 120 000 visitors.", "invoice 20240117", "version 1.2.3.4000", "pages 100-200"):
         assert [s for s in personal_data.personal_spans(text, model) if s[0] in personal_data.MODEL_KINDS] == []
+
+
+def test_numbers_before_capitalised_words_and_beside_other_findings():
+    model = personal_data.trained_model()
+    for text, kind, number in (
+        ("Call 555-123-4567. Thanks", "local_phone", "555-123-4567"),
+        ("He was born 12/03/1985. He", "birth_date", "12/03/1985"),
+        ("iban DE89 3704 0044 0532 0130 00. Please", "iban", "DE89 3704 0044 0532 0130 00"),
+        ("call 192.168.0.1 555-123-4567", "local_phone", "555-123-4567"),
+    ):
+        start = text.index(number)
+        assert (kind, start, start + len(number)) in personal_data.personal_spans(text, model), text
