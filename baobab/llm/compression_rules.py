@@ -4,7 +4,9 @@ Prose compresses to a fairly constant share of its size. Repeated phrases
 push that share far down; encoded data and random characters push it up.
 Short texts compress less than long ones, so each length has limits of its own.
 The whole text is judged, and every chunk of fixed size too, because a
-repetitive stretch may hide in a long and varied text.
+repetitive stretch may hide in a long and varied text. The last chunk ends with
+the text and may overlap the one before. Texts shorter than a chunk are judged
+as a whole only.
 """
 
 from __future__ import annotations
@@ -71,11 +73,14 @@ def ratio(data: bytes) -> float:
 
 
 def compression(text: str) -> tuple[float, float]:
-    """(ratio of the whole text, share of its full chunks outside the chunk band); an empty text has (1, 0)."""
+    """(ratio of the whole text, share of its chunks outside the chunk band); an empty text has (1, 0)."""
     data = text.encode()
     if not data:
         return 1.0, 0.0
-    chunks = [ratio(data[i : i + CHUNK_BYTES]) for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    starts = [*range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    if starts and len(data) % CHUNK_BYTES:
+        starts.append(len(data) - CHUNK_BYTES)
+    chunks = [ratio(data[i : i + CHUNK_BYTES]) for i in starts]
     low, high = CHUNK_BAND
     return ratio(data), sum(not low <= r <= high for r in chunks) / max(1, len(chunks))
 

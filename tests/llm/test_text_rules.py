@@ -75,6 +75,14 @@ def test_compression_bands(docs_of, odd_docs):
     assert compression_rules.quality_rules(docs_of([])).count() == 0
 
 
+def test_repetition_at_the_end_counts_like_at_the_beginning():
+    varied, repeated = prose(11, 3000).replace("é", "e")[:8200], "buy this now " * 292
+    for text in (f"{repeated} {varied}", f"{varied} {repeated}"):
+        whole, bad = compression_rules.compression(text)
+        assert bad > compression_rules.MOST_BAD_CHUNKS and not compression_rules.within_bands(text, whole, bad)
+    assert compression_rules.compression(varied[:4000])[1] == 0
+
+
 def test_quality_model_learns(spark, docs_of, odd_docs):
     junk = lambda seed: " ".join(w + "%%%" for w in prose(seed, 60).split())
     docs = docs_of([prose(i, 60) if i % 2 else junk(i) for i in range(300)])
