@@ -56,7 +56,7 @@ class Block:
         places = packed(np.concatenate(self.places))
         words = packed(np.frombuffer("\n".join(self.number).encode("utf-8", "surrogatepass"), np.uint8))
         # The name follows from the content, so a task that runs again gives its blocks the same names.
-        name = xxhash.xxh3_64_intdigest(repr((self.ids, self.sizes)).encode(), xxhash.xxh3_64_intdigest(places)) >> 1
+        name = xxhash.xxh3_64_intdigest(repr((self.ids, self.sizes)).encode(), xxhash.xxh3_64_intdigest(places, xxhash.xxh3_64_intdigest(words))) >> 1
         return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip((name, self.ids, self.sizes, places, words), schema)], schema=schema)
 
 

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -135,3 +136,13 @@ def test_encoding_equals_the_library(docs_of, odd_docs):
     odd = word_encoding.encode_and_decode(odd_docs, path).collect()
     assert len(odd) == 8 and [(r.ids, r.decoded) for r in odd if r.doc_id == 0] == [([], "")]
     assert word_encoding.encode_and_decode(docs_of([]), path).count() == 0
+
+
+def test_blocks_with_equal_ids_keep_their_own_words():
+    schema = pa.schema([("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("places", pa.binary()), ("words", pa.binary())])
+    names = []
+    for text in ("good morning", "bad evening", "good morning"):
+        block = word_encoding.Block()
+        block.add(None, text)
+        names.append(block.row(schema)["block"][0].as_py())
+    assert names[0] == names[2] != names[1]
