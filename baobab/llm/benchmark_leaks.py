@@ -1,10 +1,18 @@
 """Benchmark questions in a corpus, also with other numbers, names and units.
 
 Both sides are turned into templates: numbers, capitalised names and units of
-measurement become typed placeholders, other words lower case. Windows of a
-five template words are hashed and joined. A document is cut into windows side by
-side and a benchmark item has one at every word, so any common run of nine
-template words is found.
+measurement become typed placeholders, other words lower case. Three kinds of
+windows are hashed and joined:
+
+* five template words with at least three literal ones;
+* where placeholders are denser, the longer run up to the third literal word;
+* five words as they are written, for copies of questions that have hardly any
+  literal words.
+
+A benchmark item has windows at every word. A document has those rich in
+placeholders at every word and the others at every fourth. So any common run of
+eight words is found if the words are equal, or if their templates are equal
+and hold three literal words.
 
 Each hit proposes an alignment of an item with a place in a document, which is
 then compared word by word. A placeholder only counts if its value was replaced
@@ -18,11 +26,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 5
+#: Words from one window of a document to the next.
+STEP = 4
 #: Words in a window that are not placeholders.
 LEAST_LITERAL = 3
 
 #: Placeholders are single characters for private use, which are neither letters nor digits.
 NUMBER, UNIT, NAME = "\ue000", "\ue001", "\ue002"
+PLACEHOLDER = f"[{NUMBER}{UNIT}{NAME}]"
+#: Placeholders before a literal word in a longer run; long tables of numbers would take quadratic time without a bound.
+MOST_BETWEEN = 16
 #: Units of measurement and money, as they follow a number.
 UNITS = """
     ° € £ mm cm km kg mg ml kwh mph euro euros dollar dollars cents pounds
@@ -71,13 +84,31 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_key"))
 
 
-def item_windows(items: DataFrame) -> DataFrame:
-    """(hash, item, item_at) of all windows of ``items(item, shape)`` with enough literal words."""
-    places = F.when(F.size("shape") >= WINDOW, F.sequence(F.lit(0), F.size("shape") - WINDOW))
-    words = F.slice("shape", F.col("item_at") + 1, WINDOW)
-    literal = F.size(F.filter(words, lambda t: ~is_placeholder(t)))
-    hashed = F.xxhash64(F.concat(F.array_join(words, " "), F.lit(" ")))
-    return items.select("item", "shape", F.explode(places).alias("item_at")).where(literal >= LEAST_LITERAL).select(hashed.alias("hash"), "item", "item_at").distinct()
+def windows_at(words: Column, step: int) -> Column:
+    """Windows of ``words``, each with a space behind it, at every ``step``-th word."""
+    return F.regexp_extract_all(words, F.lit(f"(?=((?:[^ ]+ ){{{WINDOW}}}))(?:[^ ]+ ){{{step}}}"), F.lit(1))
+
+
+def long_runs(shape: Column) -> Column:
+    """At every word of ``shape`` the run up to the third literal word, or an empty string."""
+    run = f"(?:(?:{PLACEHOLDER} ){{0,{MOST_BETWEEN}}}+(?!{PLACEHOLDER})[^ ]+ ){{{LEAST_LITERAL}}}"
+    return F.regexp_extract_all(shape, F.lit(f"(?=({run}|))[^ ]+ "), F.lit(1))
+
+
+def n_placeholders(window: Column) -> Column:
+    return F.length(window) - F.length(F.translate(window, NUMBER + UNIT + NAME, ""))
+
+
+def hashed_windows(texts: DataFrame, key: str, step: int) -> DataFrame:
+    """(hash, key, at) of the windows of ``texts(key, text)``; those without many placeholders at every ``step``-th word."""
+    shape, window, at = template(F.col("text")), F.col("window"), F.col("at")
+    written = F.concat(F.lower(F.array_join(tokens(F.col("text")), " ")), F.lit(" "))
+    most = WINDOW - LEAST_LITERAL
+    short = texts.select(key, F.posexplode(windows_at(shape, 1)).alias("at", "window")).where((n_placeholders(window) == most) | (n_placeholders(window) < most) & (at % step == 0))
+    longer = texts.select(key, F.posexplode(long_runs(shape)).alias("at", "window")).where(n_placeholders(window) > most)
+    exact = texts.select(key, F.posexplode(windows_at(written, step)).alias("n", "window")).select(key, (F.col("n") * step).alias("at"), "window")
+    # Another seed keeps written words apart from templates.
+    return short.union(longer).select(F.xxhash64("window").alias("hash"), key, "at").union(exact.select(F.xxhash64(F.lit("written"), "window"), key, "at"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 13, least_share: float = 0.5, broadcast_rows: int = 1_000_000) -> DataFrame:
@@ -93,13 +124,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 13, lea
     are broadcast only up to ``broadcast_rows`` of them, and joined by a
     shuffle beyond.
     """
-    items = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("text_key")).alias("item"), tokens(F.col("text")).alias("item_words"), template_tokens(F.col("text")).alias("shape")).distinct()
-    known = item_windows(items)
+    item = F.struct("item_id", F.xxhash64("text").alias("text_key")).alias("item")
+    items = benchmark.select(item, tokens(F.col("text")).alias("item_words"), template_tokens(F.col("text")).alias("shape")).distinct()
+    known = hashed_windows(benchmark.select(item, "text"), "item", 1).withColumnRenamed("at", "item_at").distinct()
     if known.limit(broadcast_rows + 1).count() <= broadcast_rows:
         known = F.broadcast(known)
-    windows = F.regexp_extract_all(template(docs["text"]), F.lit(f"(?:[^ ]+ ){{{WINDOW}}}"), F.lit(0))
-    found = docs.select(row_key(docs).alias("row"), F.posexplode(windows).alias("n", "window"))
-    found = found.select("row", F.xxhash64("window").alias("hash"), (F.col("n") * WINDOW).alias("at"))
+    found = hashed_windows(docs.select(row_key(docs).alias("row"), "text"), "row", STEP)
     places = found.join(known, "hash").select("row", "item", (F.col("at") - F.col("item_at")).alias("offset")).distinct()
 
     texts = docs.select(row_key(docs).alias("row"), "text")

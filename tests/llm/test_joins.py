@@ -74,6 +74,17 @@ def test_leaks_with_other_values(spark, docs_of, odd_docs):
     assert benchmark_leaks.find_leaks(docs_of(texts), items.limit(0)).count() == 0
 
 
+def test_leaks_of_questions_dense_in_names_and_numbers(spark, docs_of):
+    # Made-up questions: the first has hardly a window with three literal words, the second has one literal word at all.
+    train, paid = "Der Zug fährt um 8 Uhr von Berlin nach Hamburg", "In 2019 Anna Schmidt paid Max Weber 300 euros"
+    other = "Der Bus fährt um 9 Uhr von Wien nach Salzburg"
+    head = [" ".join(prose(5).split()[:n]) for n in range(20, 25)]
+    texts = [f"{h} {question} {prose(6)}" for question in (train, paid, other) for h in head] + [prose(7)]
+    items = spark.createDataFrame([(1, train), (2, paid)], "item_id long, text string")
+    found = benchmark_leaks.find_leaks(docs_of(texts), items).collect()
+    assert {r.doc_id: r.item_id for r in found} == {i: 2 if 5 <= i < 10 else 1 for i in range(15)}
+
+
 def test_page_languages(spark):
     words = {"en": "the house is on the hill and the dog was there with them", "fr": "la maison est sur la colline et le chien était avec eux", "de": "das haus steht auf dem hügel und der hund war dort mit ihnen"}
     docs = spark.createDataFrame([(lang, text) for lang, text in words.items()] * 5, "lang string, text string")
