@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baobab.llm import benchmark_leaks, compression_rules, license_scan, page_language, personal_data, quality_model, secret_scan, similar_texts, token_counts, word_encoding
+from baobab.llm import benchmark_leaks, byte_encoding, compression_rules, license_scan, page_language, personal_data, quality_model, secret_scan, similar_texts, token_counts, word_encoding
 from baobab.llm.secret_scan import span_list
 from baobab.llm.tables import read_table
 
@@ -85,3 +85,8 @@ def encoding_digests(encoded: DataFrame) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded again, as digests."""
     return encoding_digests(word_encoding.encode_and_decode(read_table(spark, folder, "documents"), vocabulary_file("word_bpe_49k.json")))
+
+
+def byte_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded with a byte-level vocabulary and decoded again, as digests."""
+    return encoding_digests(byte_encoding.encode_and_decode(read_table(spark, folder, "documents"), vocabulary_file("byte_bpe_50k.tiktoken")))
