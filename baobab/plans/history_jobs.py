@@ -103,8 +103,8 @@ def snapshot_summary(name: str, history: DataFrame) -> DataFrame:
     ).select(F.lit(name).alias("snapshot"), "*")
 
 
-def snapshot_run(spark, source_dir: str, warehouse: Warehouse | None = None, now: dt.datetime | None = None) -> DataFrame:
-    """Daily history job: freshness first, then both snapshots; versions per table.
+def snapshot_run(spark, source_dir: str, warehouse: Warehouse | None = None, now: dt.datetime | None = None, as_of: dt.datetime = SECOND_RUN) -> DataFrame:
+    """Daily history job: freshness first, then both snapshots at ``as_of``; versions per table.
 
     The freshness grade is logged in ``fraicheur_commandes`` and never stops
     the run.
@@ -113,8 +113,8 @@ def snapshot_run(spark, source_dir: str, warehouse: Warehouse | None = None, now
 
     wh = warehouse or Warehouse.scratch(spark, "snapshot-run")
     wh.write(order_freshness(spark, source_dir, now=now or FIRST_RUN), "fraicheur_commandes")
-    p = snapshot_products(spark, source_dir, wh)
-    c = snapshot_customers(spark, source_dir, wh)
+    p = snapshot_products(spark, source_dir, wh, t2=as_of)
+    c = snapshot_customers(spark, source_dir, wh, t2=as_of)
     return snapshot_summary("snap_produits", p).unionByName(snapshot_summary("snap_clients", c))
 
 
@@ -210,9 +210,8 @@ def incremental_refresh(
        ``run_id``, which cuts the lineage to the fact before any write.
     3. Only those month partitions of the fact are replaced.
 
-    A run that was stopped after staging is resumed from what it staged. A
-    finished run's staging is never used again, whatever the ``run_id`` of the
-    next one. Partition overwrites cannot empty a month; when the last row of a
+    If an earlier load was stopped after staging, its staged months are put in
+    place first, and then this batch is loaded like any other. Partition overwrites cannot empty a month; when the last row of a
     month has moved away, the fact is written as a new version without it.
     ``full_refresh`` upserts the whole batch with no lookback and writes the
     table as a new version.
@@ -233,32 +232,37 @@ def incremental_refresh(
     _check_existing(warehouse, table)
     batch = batch.select(*[f.name for f in contract(table).fields])
     target = warehouse.read(table).drop(MONTH_PARTITION) if warehouse.exists(table) else None
-    stage_name = f"_stage_{table}_{run_id}"
     if full_refresh or target is None:
         check_keys(batch)
         merged = batch if target is None else upsert(target, batch, [key])
         return warehouse.write(with_month_partition(merged), table, partition_by=[MONTH_PARTITION], contract=None).drop(MONTH_PARTITION)
 
-    progress, months_name = f"_run_{table}", f"_months_{table}_{run_id}"
-    state = warehouse.read(progress).first() if warehouse.exists(progress) else None
-    if state is None or (state.run_id, state.state) != (run_id, "staged"):
-        cutoff = lookback_cutoff(target, "date_commande_chargement", lookback_days)
-        kept = lookback_filter(batch, cutoff, "date_commande_chargement")
-        kept = warehouse.write(kept, f"_batch_{table}_{run_id}")
-        check_keys(kept)
-        t = with_month_partition(target)
-        k = with_month_partition(kept)
-        old_months = t.join(k.select(key), on=key, how="left_semi").select(MONTH_PARTITION)
-        months = warehouse.write(k.select(MONTH_PARTITION).unionByName(old_months).distinct(), months_name)
-        warehouse.write(upsert(_in_months(t, months), k, [key]), stage_name)
-        warehouse.write(_run_state(warehouse, run_id, "staged"), progress)
-    staged, months = warehouse.read(stage_name), warehouse.read(months_name)
+    progress = f"_run_{table}"
+    stopped = warehouse.read(progress).first() if warehouse.exists(progress) else None
+    if stopped and stopped.state == "staged":
+        target = _replace_months(warehouse, table, stopped.run_id)
+    cutoff = lookback_cutoff(target, "date_commande_chargement", lookback_days)
+    kept = lookback_filter(batch, cutoff, "date_commande_chargement")
+    kept = warehouse.write(kept, f"_batch_{table}_{run_id}")
+    check_keys(kept)
+    t = with_month_partition(target)
+    k = with_month_partition(kept)
+    old_months = t.join(k.select(key), on=key, how="left_semi").select(MONTH_PARTITION)
+    months = warehouse.write(k.select(MONTH_PARTITION).unionByName(old_months).distinct(), f"_months_{table}_{run_id}")
+    warehouse.write(upsert(_in_months(t, months), k, [key]), f"_stage_{table}_{run_id}")
+    warehouse.write(_run_state(warehouse, run_id, "staged"), progress)
+    return _replace_months(warehouse, table, run_id)
+
+
+def _replace_months(warehouse: Warehouse, table: str, run_id: str) -> DataFrame:
+    """Put the months staged by ``run_id`` in place of those in the fact; return the fact."""
+    staged, months = warehouse.read(f"_stage_{table}_{run_id}"), warehouse.read(f"_months_{table}_{run_id}")
     if _in_months(months, staged.select(MONTH_PARTITION).distinct(), "left_anti").isEmpty():
         warehouse.overwrite_partitions(staged, table, [MONTH_PARTITION])
     else:
-        untouched = _in_months(with_month_partition(target), months, "left_anti")
+        untouched = _in_months(warehouse.read(table), months, "left_anti")
         warehouse.write(untouched.unionByName(staged), table, partition_by=[MONTH_PARTITION], contract=None)
-    warehouse.write(_run_state(warehouse, run_id, "loaded"), progress)
+    warehouse.write(_run_state(warehouse, run_id, "loaded"), f"_run_{table}")
     return warehouse.read(table).drop(MONTH_PARTITION)
 
 

@@ -24,26 +24,29 @@ def with_month_partition(fact: DataFrame) -> DataFrame:
     return fact.withColumn(MONTH_PARTITION, F.date_format("jour_commande", "yyyy-MM"))
 
 
-def publish_fact(warehouse: Warehouse, fact: DataFrame, table: str) -> DataFrame:
+def publish_fact(warehouse: Warehouse, fact: DataFrame, table: str, stored_as: str | None = None) -> DataFrame:
     """Write a fact under its contract, partitioned by order month; return it read back."""
     checked = fact.select(*[f.name for f in contract(table).fields])
-    written = warehouse.write(with_month_partition(checked), table, partition_by=[MONTH_PARTITION], contract=None)
+    written = warehouse.write(with_month_partition(checked), stored_as or table, partition_by=[MONTH_PARTITION], contract=None)
     return written.drop(MONTH_PARTITION)
 
 
-def check_and_publish_fact(warehouse: Warehouse, fact: DataFrame, table: str) -> DataFrame:
-    """Like ``publish_fact`` but refuses a frame or an existing table that drifts from the contract."""
+def check_and_publish_fact(warehouse: Warehouse, fact: DataFrame, table: str, stored_as: str | None = None) -> DataFrame:
+    """Like ``publish_fact`` but refuses a frame or an existing table that drifts from the contract.
+
+    ``stored_as`` keeps another version of the fact under a name of its own.
+    """
     from baobab.sources.warehouse import SchemaDriftError, enforce_schema, schema_differences
 
     expected = contract(table)
     fact = enforce_schema(fact, expected, table)
-    existing = warehouse.schema(table)
+    existing = warehouse.schema(stored_as or table)
     if existing is not None:
         data_cols = type(existing)([f for f in existing.fields if f.name != MONTH_PARTITION])
         drift = schema_differences(expected, data_cols)
         if drift:
             raise SchemaDriftError(f"{table}: existing table differs from its contract: {drift}")
-    return publish_fact(warehouse, fact, table)
+    return publish_fact(warehouse, fact, table, stored_as)
 
 
 def dim_customers(spark, source_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from baobab.sources.raw import (
     BASE_TABLES,
+    CombinedExtracts,
     NEXT_EXTRACT,
     RAW_COLUMNS,
     RawSource,
@@ -13,6 +14,7 @@ from baobab.sources.warehouse import SchemaDriftError, Warehouse, storage_root
 
 __all__ = [
     "BASE_TABLES",
+    "CombinedExtracts",
     "NEXT_EXTRACT",
     "RAW_COLUMNS",
     "RawSource",

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from baobab.functions.text import safe_int
+
 # Column layout of each raw extract. The next day's extracts (``*_maj``) have
 # the same columns as their base table.
 RAW_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -56,11 +58,49 @@ class RawSource:
         return f"{self.root}/{name}.{self.fmt}"
 
     def table(self, name: str) -> DataFrame:
+        """The extract with its declared columns only."""
         if self.fmt == "csv":
             return read_raw_csv(self.spark, self.path(name), RAW_COLUMNS.get(name))
+        return declared_columns(self.whole_table(name), name)
+
+    def whole_table(self, name: str) -> DataFrame:
+        """The extract with every column that its file has."""
+        if self.fmt == "csv":
+            return read_raw_csv(self.spark, self.path(name))
         df = self.spark.read.format(self.fmt).load(self.path(name))
-        cols = RAW_COLUMNS.get(name, tuple(df.columns))
-        return df.select([F.col(c).cast("string").alias(c) for c in cols])
+        return df.select([F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+
+    def names(self) -> list[str]:
+        """Names of all the extracts in the folder, whatever they are."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(folder)
+        names = (f.getPath().getName() for f in files)
+        return sorted(n.removesuffix(f".{self.fmt}") for n in names if n.endswith(f".{self.fmt}") and not n.startswith((".", "_")))
+
+
+def declared_columns(df: DataFrame, name: str) -> DataFrame:
+    return df.select([F.col(f"`{c}`").cast("string").alias(c) for c in RAW_COLUMNS.get(name, df.columns)])
+
+
+class CombinedExtracts:
+    """The base extract and the next one, read as one.
+
+    With ``replace`` a row of the base extract counts only if the next one has
+    none with its id, which gives the newest state of everything received.
+    Without it all rows of both count.
+    """
+
+    def __init__(self, source: RawSource, replace: bool = True):
+        self.source = source
+        self.replace = replace
+
+    def table(self, name: str) -> DataFrame:
+        old, new = self.source.table(name), self.source.table(NEXT_EXTRACT[name])
+        if self.replace:
+            key = RAW_COLUMNS[name][0]
+            sent_again = new.select(safe_int(key).alias("_sent_again")).where("_sent_again is not null").distinct()
+            old = old.join(sent_again, safe_int(old[key]) == sent_again["_sent_again"], "left_anti")
+        return new.unionByName(old)
 
 
 def read_raw_csv(spark: SparkSession, path: str, columns: Iterable[str] | None = None) -> DataFrame:
@@ -91,7 +131,7 @@ def land_extracts(
     warehouse,
     tables: Iterable[str] = ALL_TABLES,
 ) -> DataFrame:
-    """Land each extract as a text table named after its file and report rows landed.
+    """Land each extract, with all its columns, as a text table named after its file and report rows landed.
 
     Each table is replaced whole (a new committed version), and its rows are
     counted while the write runs through ``DataFrame.observe``, so the data is
@@ -102,7 +142,7 @@ def land_extracts(
     report = []
     for name in tables:
         obs = Observation(f"land_{name}")
-        df = source.table(name).observe(obs, F.count(F.lit(1)).alias("rows"))
+        df = source.whole_table(name).observe(obs, F.count(F.lit(1)).alias("rows"))
         warehouse.write(df, name)
         report.append((name, int(obs.get["rows"])))
     return spark.createDataFrame(report, "table_name string, nb_lignes bigint")

@@ -156,6 +156,21 @@ class Warehouse:
         writer.parquet(target)
         return self.spark.read.parquet(target)
 
+    def add(self, df: DataFrame, name: str) -> DataFrame:
+        """Add rows to ``name`` as files of their own; what earlier loads wrote stays as it is.
+
+        Such a table is read with ``read_loads``: all its committed versions
+        together. A load that was stopped has no committed version and adds
+        nothing.
+        """
+        self.write(df, name)
+        return self.read_loads(name)
+
+    def read_loads(self, name: str) -> DataFrame | None:
+        """The rows of every committed load of ``name``, or None before the first."""
+        paths = [f"{self.root}/{name}/v{version:06d}" for version in self._committed_versions(name)]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> DataFrame:
         """Replace only the partitions present in ``df`` inside the current version.
 
@@ -172,7 +187,3 @@ class Warehouse:
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         return self.spark.read.parquet(path)
-
-    def checkpoint(self, df: DataFrame, name: str) -> DataFrame:
-        """Materialize ``df`` once and read it back, cutting its lineage."""
-        return self.write(df, name)

@@ -44,3 +44,36 @@ def test_landing_replaces_tables_and_counts_rows(spark):
     again = {r.table_name: r.nb_lignes for r in land_extracts(spark, src, wh, ["produits"]).collect()}
     assert first == again == {"produits": 2}
     assert wh.read("produits").count() == 2
+
+
+def test_csv_folder_lands_unknown_files_and_columns(spark, sf0001, tmp_path):
+    from baobab.plans.jobs import build_from_csv_folder
+    from baobab.sources.raw import BASE_TABLES
+    from baobab.sources.warehouse import Warehouse
+
+    for name in BASE_TABLES:
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet").toPandas()
+        if name == "produits":
+            table.insert(0, "couleur", 'rouge, "vif"\net clair ')
+        table.to_csv(tmp_path / f"{name}.csv", index=False)
+    (tmp_path / "fournisseurs.csv").write_text('nom,note\n" Awa ",nan\n"Ko, né ""K""",\n', encoding="utf-8")
+    (tmp_path / "notes.txt").write_text("not a table")
+    wh = Warehouse.scratch(spark, "test-csv")
+    report = {(r.table_name, r.etape): r.nb_lignes for r in build_from_csv_folder(spark, str(tmp_path), wh).collect()}
+    assert report["fournisseurs", "brut"] == 2 and len([k for k in report if k[1] == "brut"]) == 6
+    assert [tuple(r) for r in wh.read("fournisseurs").collect()] == [(" Awa ", "nan"), ('Ko, né "K"', "")]
+    landed = wh.read("produits")
+    assert landed.columns[0] == "couleur" and {r.couleur for r in landed.collect()} == {'rouge, "vif"\net clair '}
+    assert report["dim_produits", "construit"] == landed.count() and report["fait_ventes", "construit"] > 0
+
+
+def test_landing_keeps_undeclared_columns(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from baobab.sources.raw import RawSource, land_extracts
+    from baobab.sources.warehouse import Warehouse
+
+    spark.range(3).select(F.lit("x").alias("nouveau"), F.col("id").alias("id_ligne")).write.parquet(f"{tmp_path}/lignes_commande.parquet")
+    wh = Warehouse.scratch(spark, "test-undeclared")
+    land_extracts(spark, RawSource(spark, str(tmp_path)), wh, ["lignes_commande"])
+    assert wh.read("lignes_commande").dtypes == [("nouveau", "string"), ("id_ligne", "string")]
