@@ -1,23 +1,20 @@
 """Benchmark questions in a corpus, also with other numbers, names and units.
 
-Both sides are turned into templates: numbers, capitalised names and units of
-measurement become typed placeholders, other words lower case. Three kinds of
-windows are hashed and joined:
-
-* five template words with at least three literal ones;
-* where placeholders are denser, the longer run up to the third literal word;
-* five words as they are written, for copies of questions that have hardly any
-  literal words.
-
-A benchmark item has windows at every word. A document has those rich in
-placeholders at every word and the others at every fourth. So any common run of
-eight words is found if the words are equal, or if their templates are equal
-and hold three literal words.
-
-Each hit proposes an alignment of an item with a place in a document, which is
-then compared word by word. A placeholder only counts if its value was replaced
-in the same way everywhere: in a re-used question "Tom" may have become "Ann",
-but not "Ann" here and "Max" there.
+Texts are turned into templates: literal words in lower case, and a typed
+placeholder for each run of numbers, quantities and capitalised names. "Tom" and
+"Mary Ann" are one placeholder each, so a name of another length shifts nothing,
+and two placeholders never stand side by side.
+
+1. Windows of six template words are hashed at every word of both sides and
+   joined. Each hit covers six words of an item.
+2. Hits at nearby places of a document are added up, as a few words may have been
+   put in or left out. What covers too little of its item goes.
+3. Slots are checked in the documents that are left: the same value must have been
+   replaced in the same way everywhere. "Tom" may have become "Ann", but not "Ann"
+   here and "Max" there.
+
+Questions that consist of names and numbers have too few template words for
+this. They are searched for as they are written, in the same way.
 """
 
 from __future__ import annotations
@@ -25,17 +22,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WINDOW = 5
-#: Words from one window of a document to the next.
-STEP = 4
-#: Words in a window that are not placeholders.
-LEAST_LITERAL = 3
+from baobab.llm.tables import stored
+
+#: Words in a window. No more than half of them are placeholders.
+WINDOW = 6
+#: Items of fewer template words are also searched for as written: the context may change their first and last placeholder.
+FEW_PARTS = WINDOW + 2
+#: Hits are added up if they shift an item by up to half as many words against each other.
+NEARBY = 16
 
 #: Placeholders are single characters for private use, which are neither letters nor digits.
-NUMBER, UNIT, NAME = "\ue000", "\ue001", "\ue002"
-PLACEHOLDER = f"[{NUMBER}{UNIT}{NAME}]"
-#: Placeholders before a literal word in a longer run; long tables of numbers would take quadratic time without a bound.
-MOST_BETWEEN = 16
+NUMBER, QUANTITY, NAME = "\ue000", "\ue001", "\ue002"
 #: Units of measurement and money, as they follow a number.
 UNITS = """
     ° € £ mm cm km kg mg ml kwh mph euro euros dollar dollars cents pounds
@@ -45,38 +42,39 @@ UNITS = """
     degrees percent celsius fahrenheit volts watts joules newtons
 """.split()
 
-#: ASCII characters other than letters; with digits they separate words.
-NO_LETTER = r"\x00-\x40\x5B-\x60\x7B-\x7F"
-TOKEN = rf"[0-9]+(?:[.,][0-9]+)*|[^{NO_LETTER}]+"
-#: What is replaced, in this order. Each match is one token, so a template has as many tokens as its text.
-PLACEHOLDERS = (
-    (rf"(?i)([0-9])\s?(?:{'|'.join(UNITS)})(?![^{NO_LETTER}])", f"$1 {UNIT} "),
-    (r"[0-9]+(?:[.,][0-9]+)*", f" {NUMBER} "),
-    (rf"[A-ZÀ-Þ](?<![^{NO_LETTER}][A-ZÀ-Þ])(?![A-ZÀ-Þ])[^{NO_LETTER}]*", f" {NAME} "),
-)
-
+#: ASCII characters other than letters and digits.
+SIGNS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+LETTER = rf"[^{SIGNS}0-9]"
+CAPITAL = "[A-ZÀ-Þ]"
+NUMERAL = "[0-9]+(?:[.,][0-9]+)*"
+WITH_UNIT = rf"{NUMERAL}\s?(?i:{'|'.join(UNITS)})(?!{LETTER})"
+SLOT = f"(?:{WITH_UNIT}|{NUMERAL}|{CAPITAL}(?!{CAPITAL}){LETTER}*)"
+#: A run of slots, or a word.
+PART = f"{SLOT}(?:[{SIGNS}]*{SLOT})*+|{LETTER}+"
+WORD = f"{NUMERAL}|{LETTER}+"
 
-def tokens(text: Column) -> Column:
-    """Words and numbers of ``text``."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(0))
 
+def parts(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), F.lit(0))
 
-def template(text: Column) -> Column:
-    """The tokens of ``text`` in lower case, each with a space behind it.
 
-    Numbers, units after a number and capitalised words are placeholders.
-    """
-    for pattern, placeholder in PLACEHOLDERS:
-        text = F.regexp_replace(text, pattern, placeholder)
-    return F.ltrim(F.regexp_replace(F.concat(F.lower(text), F.lit(" ")), f"[{NO_LETTER}]+", " "))
+def shape(part: Column) -> Column:
+    """Placeholder of a run of slots, by its first one, or the word in lower case."""
+    # Parts begin with a digit or a letter, and digits sort before ":", capitals before "[".
+    number = F.when(part.rlike(f"^{WITH_UNIT}"), QUANTITY).otherwise(NUMBER)
+    capital = (part < "[") | part.between("À", "ß")
+    return F.when(part < ":", number).when(capital & part.rlike(f"^{CAPITAL}(?!{CAPITAL})"), NAME).otherwise(F.lower(part))
 
 
-def template_tokens(text: Column) -> Column:
-    return F.filter(F.split(F.coalesce(template(text), F.lit("")), " "), lambda t: t != "")
+def windows(text: Column, pattern: str) -> Column:
+    """Windows of the text's parts, one for each place; as written if ``pattern`` is that of words."""
+    found = parts(text, pattern)
+    shapes = F.lower(F.array_join(found, " ")) if pattern == WORD else F.array_join(F.transform(found, shape), " ")
+    return F.regexp_extract_all(F.concat(shapes, F.lit(" ")), F.lit(f"(?=((?:[^ ]+ ){{{WINDOW}}}))[^ ]+ "), F.lit(1))
 
 
-def is_placeholder(token: Column) -> Column:
-    return token.isin(NUMBER, UNIT, NAME)
+def hashed_windows(texts: DataFrame, key: str, pattern: str) -> DataFrame:
+    return texts.select(key, F.posexplode(windows(F.col("text"), pattern)).alias("at", "window")).select(F.xxhash64("window").alias("hash"), key, "at")
 
 
 def row_key(docs: DataFrame) -> Column:
@@ -84,74 +82,77 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_key"))
 
 
-def windows_at(words: Column, step: int) -> Column:
-    """Windows of ``words``, each with a space behind it, at every ``step``-th word."""
-    return F.regexp_extract_all(words, F.lit(f"(?=((?:[^ ]+ ){{{WINDOW}}}))(?:[^ ]+ ){{{step}}}"), F.lit(1))
+def enough(n_words: Column, n_item: Column, least_words: int, least_share: float) -> Column:
+    return (n_words >= least_words) | (n_words >= 8) & (n_words >= least_share * n_item)
 
 
-def long_runs(shape: Column) -> Column:
-    """At every word of ``shape`` the run up to the third literal word, or an empty string."""
-    run = f"(?:(?:{PLACEHOLDER} ){{0,{MOST_BETWEEN}}}+(?!{PLACEHOLDER})[^ ]+ ){{{LEAST_LITERAL}}}"
-    return F.regexp_extract_all(shape, F.lit(f"(?=({run}|))[^ ]+ "), F.lit(1))
+def search(texts: DataFrame, items: DataFrame, pattern: str, least_words: int, least_share: float, broadcast_rows: int) -> DataFrame:
+    """(row, item, n_words, share, n_changed) of ``items(item, text)`` found in ``texts(row, text)``."""
 
+    def small(side: DataFrame, rows: int) -> DataFrame:
+        return F.broadcast(side) if side.limit(rows + 1).count() <= rows else side
 
-def n_placeholders(window: Column) -> Column:
-    return F.length(window) - F.length(F.translate(window, NUMBER + UNIT + NAME, ""))
+    # Whole items and the places of their hits take some kilobytes a row, windows some bytes.
+    long_rows = broadcast_rows // 100
 
+    known = hashed_windows(items, "item", pattern).withColumnRenamed("at", "item_at")
+    hits = hashed_windows(texts, "row", pattern).join(small(known, broadcast_rows), "hash").select("row", "item", "at", "item_at")
+    # Each hit belongs to two overlapping stretches, so any two at nearby offsets share one.
+    offset = F.col("at") - F.col("item_at")
+    stretch = lambda shift: F.struct(F.floor((offset + shift) / NEARBY).alias("n"), F.lit(shift).alias("shift"))
+    near = hits.select("*", F.explode(F.array(stretch(0), stretch(NEARBY // 2))).alias("near")).groupBy("row", "item", "near").agg(F.collect_set(F.struct("item_at", "at")).alias("hits"))
 
-def hashed_windows(texts: DataFrame, key: str, step: int) -> DataFrame:
-    """(hash, key, at) of the windows of ``texts(key, text)``; those without many placeholders at every ``step``-th word."""
-    shape, window, at = template(F.col("text")), F.col("window"), F.col("at")
-    written = F.concat(F.lower(F.array_join(tokens(F.col("text")), " ")), F.lit(" "))
-    most = WINDOW - LEAST_LITERAL
-    short = texts.select(key, F.posexplode(windows_at(shape, 1)).alias("at", "window")).where((n_placeholders(window) == most) | (n_placeholders(window) < most) & (at % step == 0))
-    longer = texts.select(key, F.posexplode(long_runs(shape)).alias("at", "window")).where(n_placeholders(window) > most)
-    exact = texts.select(key, F.posexplode(windows_at(written, step)).alias("n", "window")).select(key, (F.col("n") * step).alias("at"), "window")
-    # Another seed keeps written words apart from templates.
-    return short.union(longer).select(F.xxhash64("window").alias("hash"), key, "at").union(exact.select(F.xxhash64(F.lit("written"), "window"), key, "at"))
+    # What the item says at each place: (shape, text, number of words).
+    said = lambda part: F.struct(shape(part).alias("shape"), F.lower(part).alias("value"), F.size(parts(part, WORD)).alias("n"))
+    asked = items.select("item", F.transform(parts(F.col("text"), pattern), said).alias("asked"), F.size(parts(F.col("text"), WORD)).alias("n_item"))
+    covered = F.array_distinct(F.flatten(F.transform("hits", lambda hit: F.transform(F.sequence(F.lit(0), F.lit(WINDOW - 1)), lambda i: F.struct((hit["item_at"] + i).alias("item_at"), (hit["at"] + i).alias("at"))))))
+    total = lambda places: F.aggregate(places, F.lit(0), lambda n, place: n + place["n"])
+    words_at = F.transform(F.array_distinct(F.transform("covered", lambda c: c["item_at"])), lambda at: F.col("asked")[at])
+    likely = near.join(small(asked, long_rows), "item").withColumn("covered", covered).where(enough(total(words_at), F.col("n_item"), least_words, least_share))
+    first, last = F.array_min("covered.at"), F.array_max("covered.at")
+    likely = stored(likely.select("row", "item", "near", "n_item", "asked", "covered", first.alias("first"), last.alias("last")))
+
+    # One row for each place of a document that answers to a place of the item.
+    own = F.slice(parts(F.col("text"), pattern), F.col("first") + 1, F.col("last") - F.col("first") + 1)
+    stretch = texts.join(small(likely, long_rows), "row").select("row", "item", "near", "n_item", "asked", "covered", "first", F.posexplode(own).alias("i", "ours"))
+    matched = stretch.select("row", "item", "near", "n_item", "asked", "ours", F.explode(F.filter("covered", lambda c: c["at"] == F.col("first") + F.col("i"))).alias("place"))
+    matched = matched.select("row", "item", "near", "n_item", F.lower("ours").alias("ours"), F.col("place.item_at").alias("item_at"), F.col("asked")[F.col("place.item_at")].alias("theirs"))
+    # A run of slots may go on in the context, so one value may contain the other.
+    alike = lambda a, b: a.contains(b) | b.contains(a)
+    least, most = F.min("ours"), F.max("ours")
+    values = matched.groupBy("row", "item", "near", "n_item", "theirs").agg(F.count_distinct("item_at").alias("places"), alike(least, most).alias("steady"), (~alike(least, F.first("theirs.value"))).alias("changed"))
+    places = F.col("places").cast("int")
+    judged = values.where("steady").groupBy("row", "item", "near", "n_item").agg(F.sum(places * F.col("theirs.n")).cast("int").alias("n_words"), F.sum(F.when(F.col("changed"), places).otherwise(0)).cast("int").alias("n_changed"))
+    scored = judged.where(enough(F.col("n_words"), F.col("n_item"), least_words, least_share))
+    return scored.select("row", "item", "n_words", (F.col("n_words") / F.col("n_item")).alias("share"), "n_changed")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 13, least_share: float = 0.5, broadcast_rows: int = 1_000_000) -> DataFrame:
     """(doc_id, text_key, item_id, n_words, share, n_changed) for each item found in a document.
 
     An item is found if ``least_words`` of its words, or ``least_share`` of
-    them and at least eight, stand in the document in the same order.
+    them and at least eight, stand in the document in runs of six template words.
     ``n_words`` counts them, ``share`` relates them to the item, ``n_changed``
     counts placeholders with another value. Documents without a finding are
-    not listed. Items of fewer than five words, and null or empty texts, match
+    not listed. Items of fewer than eight words, and null or empty texts, match
     nothing. Repeated rows are reported once; rows with a null id are reported
-    with it. ``text_key`` is a hash of the text. The windows of the benchmark
-    are broadcast only up to ``broadcast_rows`` of them, and joined by a
-    shuffle beyond.
+    with it. ``text_key`` is a hash of the text. Windows of items are broadcast
+    only up to ``broadcast_rows`` of them, and longer rows up to a hundredth of
+    that; beyond, the join is a shuffle.
     """
     item = F.struct("item_id", F.xxhash64("text").alias("text_key")).alias("item")
-    items = benchmark.select(item, tokens(F.col("text")).alias("item_words"), template_tokens(F.col("text")).alias("shape")).distinct()
-    known = hashed_windows(benchmark.select(item, "text"), "item", 1).withColumnRenamed("at", "item_at").distinct()
-    if known.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        known = F.broadcast(known)
-    found = hashed_windows(docs.select(row_key(docs).alias("row"), "text"), "row", STEP)
-    places = found.join(known, "hash").select("row", "item", (F.col("at") - F.col("item_at")).alias("offset")).distinct()
-
+    items = benchmark.select(item, "text").distinct()
     texts = docs.select(row_key(docs).alias("row"), "text")
-    # Both token lists of a document, from where the item would begin; empty strings stand for what lies before it.
-    own = lambda words: F.concat(F.array_repeat(F.lit(""), F.greatest(F.lit(0), -F.col("offset"))), F.slice(words, F.greatest(F.lit(0), F.col("offset")) + 1, F.size("item_words")))
-    aligned = texts.join(places, "row").select("row", "item", "offset", tokens(F.col("text")).alias("words"), template_tokens(F.col("text")).alias("words_shape")).join(items, "item")
-    aligned = aligned.select("row", "item", F.size("item_words").alias("n_item"), "item_words", "shape", own("words").alias("words"), own("words_shape").alias("words_shape"))
-    pairs = F.arrays_zip(F.col("item_words").alias("theirs"), F.col("words").alias("ours"), F.col("shape").alias("their_shape"), F.col("words_shape").alias("our_shape"))
-    same = F.filter(F.slice(pairs, F.lit(1), F.col("n_item")), lambda p: p["their_shape"] == p["our_shape"])
-    slots = F.filter("same", lambda p: is_placeholder(p["their_shape"]))
-    steady = F.filter("slots", lambda p: ~F.exists("slots", lambda q: (p["theirs"] == q["theirs"]) != (p["ours"] == q["ours"])))
-    judged = aligned.select("row", "item", "n_item", same.alias("same")).withColumn("slots", slots).withColumn("steady", steady)
-    n_words = F.size("same") - F.size("slots") + F.size("steady")
-    scored = judged.select("row", "item", n_words.alias("n_words"), (n_words / F.col("n_item")).alias("share"), F.size(F.filter("steady", lambda p: p["theirs"] != p["ours"])).alias("n_changed"))
-    # The limits come after the aggregate, where Spark cannot move them into the join and evaluate the comparison again.
-    best = scored.groupBy("row", "item").agg(F.max(F.struct("n_words", "share", "n_changed")).alias("best"))
-    n, share = F.col("best.n_words"), F.col("best.share")
-    best = best.where((n >= least_words) | (n >= 8) & (share >= least_share))
+    limits = least_words, least_share, broadcast_rows
+    found = search(texts, items, PART, *limits)
+    short = items.where((F.size(parts(F.col("text"), PART)) < FEW_PARTS) & (F.size(parts(F.col("text"), WORD)) >= 8))
+    if not short.isEmpty():
+        found = found.unionByName(search(texts, short, WORD, *limits))
+    best = found.groupBy("row", "item").agg(F.max(F.struct("n_words", "share", "n_changed")).alias("best"))
     return best.select("row.doc_id", "row.text_key", "item.item_id", "best.*")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """``docs`` without the rows in which a benchmark item was found; all columns stay."""
     leaked = find_leaks(docs, benchmark, **options).select(F.struct("doc_id", "text_key").alias("leaked_row")).distinct()
-    return docs.join(leaked, row_key(docs) == F.col("leaked_row"), "left_anti")
+    return docs.join(leaked, row_key(docs) == leaked["leaked_row"], "left_anti")

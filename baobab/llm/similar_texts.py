@@ -296,4 +296,4 @@ def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
     """
     kept = join_similar_texts(docs.select("doc_id", "text"), **options).where("first")
     kept = kept.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key").alias("kept_row")).distinct()
-    return docs.join(kept, row_key(docs) == F.col("kept_row"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(kept, row_key(docs) == kept["kept_row"], "left_semi").dropDuplicates(["doc_id", "text"])

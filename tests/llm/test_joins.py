@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from baobab.llm import benchmark_leaks, page_language, similar_texts
@@ -85,6 +86,30 @@ def test_leaks_of_questions_dense_in_names_and_numbers(spark, docs_of):
     assert {r.doc_id: r.item_id for r in found} == {i: 2 if 5 <= i < 10 else 1 for i in range(15)}
 
 
+def test_leaks_with_names_of_another_length(spark, docs_of):
+    # A made-up question whose names and numbers are replaced by longer and shorter ones.
+    question = "When Tom meets his friend near New York they share 12 of the pears that Tom bought for 3 dollars from a farmer named Lee"
+    changes = [("Tom", "Mary Ann"), ("New York", "Paris"), ("12", "1,400"), ("3 dollars", "2.50 euros"), ("Lee", "Juan de la Cruz")]
+    texts = []
+    for n in range(1, 1 << len(changes)):
+        other = question
+        for i, (old, new) in enumerate(changes):
+            other = other.replace(old, new) if n >> i & 1 else other
+        texts.append(f"{prose(n)} {other} {prose(n + 50)}")
+    items = spark.createDataFrame([(1, question), (2, prose(200, 30))], "item_id long, text string")
+    found = benchmark_leaks.find_leaks(docs_of([*texts, prose(300), question.replace("the pears that", "all the ripe pears that")]), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, 1) for i in range(len(texts))} | {(len(texts) + 1, 1)}
+    assert min(r.share for r in found) >= 0.8
+
+
+def test_stages_keep_columns_that_clash_with_their_own(spark, docs_of):
+    docs = docs_of([QUESTION, prose(1), prose(1)]).withColumn("leaked_row", F.lit(1)).withColumn("kept_row", F.lit(2)).withColumn("row", F.lit(3))
+    items = spark.createDataFrame([(7, QUESTION)], "item_id long, text string")
+    assert sorted(r.doc_id for r in benchmark_leaks.without_leaks(docs, items).collect()) == [1, 2]
+    kept = similar_texts.one_of_each_group(docs)
+    assert kept.count() == 2 and kept.columns == docs.columns
+
+
 def test_page_languages(spark):
     words = {"en": "the house is on the hill and the dog was there with them", "fr": "la maison est sur la colline et le chien était avec eux", "de": "das haus steht auf dem hügel und der hund war dort mit ihnen"}
     docs = spark.createDataFrame([(lang, text) for lang, text in words.items()] * 5, "lang string, text string")
