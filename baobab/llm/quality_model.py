@@ -12,10 +12,12 @@ logits. Scoring reads whole texts and gives the same result as the full model.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructType
@@ -100,16 +102,24 @@ def fit(examples: list[tuple[np.ndarray, np.ndarray, int]], dimensions: int = 8,
 def train_quality_model(labelled: DataFrame, text_column: str = "text", label_column: str = "quality", max_examples: int = 3000, **options) -> QualityModel:
     """Fit a model on at most ``max_examples`` labelled texts, chosen by a hash of the text.
 
-    The bound keeps what reaches Spark's driver small: per example, the rows
-    and shares of one whole text, of which there are at most 65,536. Rows
-    without a label or text are left out. Without any examples every text
-    scores one half.
+    One task learns from the features of the chosen texts, of which each has at
+    most 65,536, and only the model comes back. Rows without a label or text
+    are left out. Without any examples every text scores one half.
     """
     text, label = F.col(text_column), F.col(label_column)
     chosen = labelled.where(text.isNotNull() & label.isNotNull()).select(text.alias("text"), label.cast("int").alias("label")).orderBy(F.xxhash64("text"), "text", "label").limit(max_examples)
-    found = chosen.select(features_of("text").alias("f"), "label").select("f.rows", "f.shares", "label").toLocalIterator()
-    examples = [(np.frombuffer(r, np.uint16), np.frombuffer(s, np.float32), y) for r, s, y in found]
-    return fit(examples, **options)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = [
+            (np.frombuffer(rows.as_py(), np.uint16), np.frombuffer(shares.as_py(), np.float32), label.as_py())
+            for batch in batches for rows, shares, label in zip(batch["rows"], batch["shares"], batch["label"])
+        ]
+        if examples:
+            model = fit(examples, **options)
+            yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.bias])], names=["weights", "bias"])
+
+    found = chosen.select(features_of("text").alias("f"), "label").select("f.rows", "f.shares", "label").mapInArrow(learn, "weights binary, bias double").first()
+    return QualityModel(np.frombuffer(found.weights, np.float32), found.bias) if found else fit([], **options)
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
