@@ -16,13 +16,13 @@ def reference(path):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_ids_equal_the_library(name):
     path = tokenizer_file(name)
-    encoder, library = byte_encoding.ByteEncoder(path, byte_encoding.SPLIT_PATTERN, memory_bytes=100_000), reference(path)
+    encoder, library = byte_encoding.ByteEncoder(path, memory_bytes=100_000), reference(path)
     rng = random.Random(7)
     characters = "aaeeiostn  \n\t'.,:12<|>éß世界🙂  \x00\x1ć"
     texts = ["".join(rng.choices(characters, k=rng.randint(0, 80))) for _ in range(3000)] + ["x" * 100_000, " " * 5000, "<|endoftext|>", "I'll say: they've done it"]
     for text in texts:
         ids = encoder.encode(text)
-        assert ids.tolist() == library.encode_ordinary(text)
+        assert ids == library.encode_ordinary(text)
         assert encoder.decode(ids) == text.encode()
 
 
@@ -32,9 +32,9 @@ def test_pieces_without_merges_are_found_whole(tmp_path):
     ranks = tmp_path / "ranks"
     pieces = [bytes([i]) for i in range(256)] + [b"xyz"]  # Neither "xy" nor "yz" is a piece.
     ranks.write_bytes(b"\n".join(base64.b64encode(p) + b" %d" % i for i, p in enumerate(pieces)))
-    encoder = byte_encoding.ByteEncoder(str(ranks), byte_encoding.SPLIT_PATTERN)
-    assert encoder.encode("xyz").tolist() == [256] == reference(str(ranks)).encode_ordinary("xyz")
-    assert encoder.encode("xyza").tolist() == reference(str(ranks)).encode_ordinary("xyza")
+    encoder = byte_encoding.ByteEncoder(str(ranks))
+    assert encoder.encode("xyz") == [256] == reference(str(ranks)).encode_ordinary("xyz")
+    assert encoder.encode("xyza") == reference(str(ranks)).encode_ordinary("xyza")
 
 
 def test_odd_documents(odd_docs, docs_of):
