@@ -22,6 +22,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ from baobab.llm.token_counts import SPACE, load_tokenizer
 
 #: A Latin word up to white space, a comma or the end of a sentence; else everything up to the next white space.
 WORDS = re.compile(rf"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[{SPACE},.!?])|[^{SPACE}]+")
+#: Texts that are turned into Arrow arrays at a time.
+ROWS_IN_BATCH = 500
 
 
 class Block:
@@ -62,7 +65,7 @@ class Block:
 
 def packed(numbers: np.ndarray) -> bytes:
     """Compressed bytes of ``numbers``; those of equal weight lie together, as high ones are mostly 0."""
-    return zstandard.ZstdCompressor(level=3).compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes())
+    return zstandard.ZstdCompressor(level=9).compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes())
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
@@ -98,14 +101,20 @@ def list_words(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(np.full(len(words), name)), pa.array(np.arange(len(words), dtype=np.int32))], names=["word", "block", "at"])
 
 
-def encode_words(tokenizer_path: str):
+def encode_words(tokenizer_path: str, held_bytes: int = 64 << 20):
     """Encodes each row of the word table and returns, per block, the ids of the words it has there.
 
-    A task gives one row for each block: (block, ats, sizes, word_ids), packed.
+    The rows are (block, ats, sizes, word_ids), packed. A task gives one for each
+    block, and more if they would exceed ``held_bytes`` together.
     """
 
+    def packed_rows(found: dict[int, list[tuple[np.ndarray, ...]]]) -> Iterator[pa.RecordBatch]:
+        for name, parts in found.items():
+            columns = [pa.array([packed(np.concatenate(c))]) for c in zip(*parts)]
+            yield pa.RecordBatch.from_arrays([pa.array([name]), *columns], names=["block", "ats", "sizes", "word_ids"])
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, list[tuple[np.ndarray, ...]]] = {}
+        found, held = {}, 0
         tokenizer = load_tokenizer(tokenizer_path)
         for batch in batches:
             encoded = [e.ids for e in tokenizer.encode_batch(batch["word"].to_pylist(), add_special_tokens=False)]
@@ -120,9 +129,11 @@ def encode_words(tokenizer_path: str):
                 length = sizes[own]
                 at = np.repeat(starts[own] - np.cumsum(length) + length, length) + np.arange(length.sum())
                 found.setdefault(int(names[group[0]]), []).append((ats[group], length, flat[at]))
-        for name, parts in found.items():
-            columns = [pa.array([packed(np.concatenate(c))]) for c in zip(*parts)]
-            yield pa.RecordBatch.from_arrays([pa.array([name]), *columns], names=["block", "ats", "sizes", "word_ids"])
+                held += 8 * len(group) + 4 * len(at)
+            if held >= held_bytes:
+                yield from packed_rows(found)
+                found, held = {}, 0
+        yield from packed_rows(found)
 
     return encode
 
@@ -155,7 +166,7 @@ def join_by_position(block: pa.Table, words: pa.Table, tokenizer_path: str) -> I
             yield doc_id, ids, " ".join(map(decoded.__getitem__, own.tolist()))
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text", block_bytes: int = 32 << 20) -> DataFrame:
+def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text", block_bytes: int = 28 << 20) -> DataFrame:
     """(id, ids, decoded) of every row's whole text.
 
     ``tokenizer_path`` is a vocabulary file with word ends and no decoder of
@@ -175,8 +186,10 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_column: str = "do
     schema = StructType().add(id_column, id_type).add("ids", ArrayType(IntegerType())).add("decoded", StringType())
 
     def assemble(block: pa.Table, own_words: pa.Table) -> pa.Table:
-        rows = list(join_by_position(block, own_words, tokenizer_path))
-        ids = pa.array([r[0] for r in rows], block["ids"].type.value_type)
-        return pa.table([ids, pa.array([r[1] for r in rows], pa.list_(pa.int32())), pa.array([r[2] for r in rows], pa.string())], names=[id_column, "ids", "decoded"])
+        arrow = pa.schema([(id_column, block["ids"].type.value_type), ("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+        rows, batches = join_by_position(block, own_words, tokenizer_path), []
+        while part := list(islice(rows, ROWS_IN_BATCH)):
+            batches.append(pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*part), arrow)], schema=arrow))
+        return pa.Table.from_batches(batches, arrow)
 
     return blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, schema)
