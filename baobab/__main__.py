@@ -1,17 +1,19 @@
 """Command line for the scheduled jobs.
 
     python -m baobab full-build   --source DIR --warehouse DIR [--format csv] [--ignore-errors]
-    python -m baobab incremental  --source DIR --warehouse DIR [--run-id ID] [--as-of TIME]
+    python -m baobab incremental  --source DIR --warehouse DIR [--run-id ID] [--as-of TIME] [--ignore-errors]
     python -m baobab snapshots    --source DIR --warehouse DIR [--as-of TIME]
     python -m baobab vault-load   --source DIR --warehouse DIR [--as-of TIME]
     python -m baobab graph        --source DIR --warehouse DIR
     python -m baobab drift        --source DIR --warehouse DIR
+    python -m baobab repair       --source DIR --warehouse DIR
     python -m baobab land         --source DIR --warehouse DIR [--format csv]
 
 ``--source`` holds one file per raw extract; the warehouse folder keeps every
 table as committed versions. Changes are dated ``--as-of``, by default now. The
-full build prints its row counts and then exits with status 2 if a check other
-than freshness fails at error level, unless ``--ignore-errors`` is given.
+full build and the daily run (``incremental``) print their row counts and then
+exit with status 2 if a check other than freshness fails at error level, unless
+``--ignore-errors`` is given.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import sys
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="baobab")
-    parser.add_argument("job", choices=["full-build", "incremental", "snapshots", "vault-load", "graph", "drift", "land"])
+    parser.add_argument("job", choices=["full-build", "incremental", "snapshots", "vault-load", "graph", "drift", "repair", "land"])
     parser.add_argument("--source", required=True)
     parser.add_argument("--warehouse", required=True)
     parser.add_argument("--format", default="parquet")
@@ -44,10 +46,11 @@ def main(argv: list[str] | None = None) -> int:
     as_of = args.as_of or dt.datetime.now().replace(microsecond=0)
     run = {
         "full-build": lambda: jobs.daily_full_build(spark, args.source, wh, fail_on_error=not args.ignore_errors, fmt=args.format),
-        "incremental": lambda: jobs.daily_incremental_run(spark, args.source, wh, now=as_of, run_id=args.run_id),
+        "incremental": lambda: jobs.daily_incremental_run(spark, args.source, wh, now=as_of, run_id=args.run_id, fail_on_error=not args.ignore_errors),
         "snapshots": lambda: history_jobs.snapshot_run(spark, args.source, wh, now=as_of, as_of=as_of),
         "vault-load": lambda: vault_history.load_next_extract(spark, args.source, wh, as_of),
         "graph": lambda: graph_refresh.graph_refresh(spark, args.source, warehouse=wh),
+        "repair": lambda: drift.sales_fact_repair(spark, args.source, wh),
         "drift": lambda: drift.incremental_drift_audit(spark, args.source, wh),
         "land": lambda: jobs.land_raw_extracts(spark, args.source, wh, fmt=args.format),
     }[args.job]

@@ -31,9 +31,10 @@ def parse_timestamp(c: Column | str, formats: Sequence[str] = TIMESTAMP_FORMATS)
     """Zone-less time (``timestamp_ntz``) from the first matching format, else NULL.
 
     Impossible dates such as ``31/02/2024``, French month names and ISO text
-    with a ``T`` give NULL. Parsing happens in the session time zone and is
-    read straight back in it, so the wall-clock value is kept.
+    with a ``T`` give NULL. Text is read as UTC and turned into a wall-clock time
+    by its distance from 1970, so the session time zone has no effect: hours that
+    daylight saving skips or repeats are kept as written.
     """
-    t = trim_ws(c)
-    parsed = F.coalesce(*[F.try_to_timestamp(t, F.lit(f)) for f in formats])
-    return parsed.cast("timestamp_ntz")
+    t = F.concat(trim_ws(c), F.lit(" Z"))
+    instant = F.coalesce(*[F.try_to_timestamp(t, F.lit(f"{f} X")) for f in formats])
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(instant))

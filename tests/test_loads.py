@@ -6,9 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from baobab.plans import drift, graph_refresh, history_jobs, vault_history
+from baobab.plans import drift, graph_refresh, history_jobs, jobs, vault_history
 from baobab.plans.graph_model import Graph, ontology_triples
 from baobab.plans.model import StoreModel
+from baobab.plans.quality_suite import QualityGateError
 from baobab.plans.star import MONTH_PARTITION, publish_fact
 from baobab.plans.vault_model import Vault
 from baobab.sources.raw import NEXT_EXTRACT, CombinedExtracts, RawSource
@@ -112,3 +113,24 @@ def test_snapshots_record_a_third_day(spark, sf0001, tmp_path):
     history = history_jobs.snapshot_products(spark, str(tmp_path), wh, t2=third)
     n = spark.read.parquet(f"{sf0001}/produits_maj.parquet").count()
     assert history.where((F.col("valid_from") == third) & (F.col("prix_unitaire") == 77)).count() == n
+
+
+def test_daily_run_stores_and_grades_what_it_refreshed(spark, sf0001):
+    wh = Warehouse.scratch(spark, "test-daily")
+    Graph(spark, sf0001).stored(wh)
+    counts = {r.table_name: r.nb_lignes for r in jobs.daily_incremental_run(spark, sf0001, wh).collect()}
+    expected = history_jobs.incremental_sales_load(spark, sf0001)
+    assert rows_of(wh.read("fait_ventes").drop(MONTH_PARTITION)) == rows_of(expected)
+    assert counts["fait_ventes"] == expected.count() and counts["snap_produits"] == history_jobs.snapshot_products(spark, sf0001).count()
+    newest = StoreModel(spark, CombinedExtracts(RawSource(spark, sf0001)))
+    assert rows_of(wh.read("stg_commandes")) == rows_of(newest.stg_commandes)
+
+    report = {(r.genre, r.verification): r.echecs for r in wh.read("rapport_qualite").collect()}
+    assert {genre for genre, _ in report} == {"not_null", "unique", "accepted_values", "relationships", "vault", "positif", "reconciliation", "fraicheur"}
+    missing = newest.stg_commandes.where("date_commande is null").count()
+    assert report["not_null", "stg_commandes.date_commande"] == missing > 0
+    assert wh.read("changements_graphe").where("nb_ajoutes > 0").count() > 0
+
+    with pytest.raises(QualityGateError) as failed:
+        jobs.daily_incremental_run(spark, sf0001, wh, fail_on_error=True)
+    assert {r.table_name: r.nb_lignes for r in failed.value.row_counts.collect()} == counts

@@ -113,6 +113,19 @@ def test_date_rules(spark):
     assert got[3:] == [None, None, None]
 
 
+def test_times_are_kept_as_written_in_any_session_zone(spark):
+    # Daylight saving skips the first hour in Paris and repeats the second.
+    texts = ["2024-03-31 02:30:00", "27/10/2024 02:30", "1899-1-1", "2024-02-29 Z", None]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        df = spark.createDataFrame([(v,) for v in texts], "d string")
+        got = [r.t for r in df.select(parse_timestamp("d").cast("string").alias("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2024-03-31 02:30:00", "2024-10-27 02:30:00", "1899-01-01 00:00:00", None, None]
+
+
 def test_survivor_is_earliest_day_then_lowest_id_nulls_first(spark):
     df = spark.createDataFrame(
         [("a@x", dt.date(2024, 1, 2), 1), ("a@x", dt.date(2024, 1, 1), 9), ("a@x", dt.date(2024, 1, 1), 3),
