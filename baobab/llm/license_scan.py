@@ -21,7 +21,8 @@ from baobab.llm.license_rules import Rule, all_rules
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
 #: Every keyword of a rule comes with one of these in the same text.
-GATES = ("licen", "gpl", "cc by", "cc0", "creative commons", "bsd", "mit no attribution", "mpl", "apache", "wtfpl", "cecill", "beerware", "psl", "public domain", "all rights reserved", "proprietary", "permission ", "redistribut", "as is without", "source code form")
+GATES = ("licen", "gpl", "cc by", "cc0", "creative commons", "bsd", "mit no attribution", "mpl", "apache", "wtfpl", "cecill", "beerware", "psl", "public domain", "all rights reserved", "proprietary", "permission ", "redistribut", "as is without", "source code form", "this software", "the software shall", "copyright", "copy of the mpl",
+         "free software", "without any warranty", "this product includes", "openrail", "nasa open source", "released under", "distributed under", "available under", "published under")
 
 
 def spaced_words(text: Column) -> Column:
@@ -60,9 +61,13 @@ FINDING = "struct<start:int,rank:int,end:int,priority:int,label:string>"
 
 def findings(words: Column, rules: list[Rule]) -> Column:
     """Matches of all rules whose keyword occurs, in reading order; longer ones first where they start together."""
-    # One literal: Spark parses it once while planning.
-    table = F.from_json(F.lit(json.dumps([r._asdict() for r in rules])), "array<struct<priority:int,label:string,keyword:string,regex:string>>")
-    fitting = F.filter(table, lambda r: F.contains(words, r["keyword"]))
+    by_keyword: dict[str, list[dict]] = {}
+    for r in rules:
+        by_keyword.setdefault(r.keyword, []).append({"priority": r.priority, "label": r.label, "regex": r.regex})
+    # One literal: Spark parses it once while planning. Each keyword is looked for once.
+    groups = json.dumps([{"keyword": k, "rules": own} for k, own in by_keyword.items()])
+    table = F.from_json(F.lit(groups), "array<struct<keyword:string,rules:array<struct<priority:int,label:string,regex:string>>>>")
+    fitting = F.flatten(F.transform(F.filter(table, lambda k: F.contains(words, k["keyword"])), lambda k: k["rules"]))
     found = F.transform(fitting, lambda r: F.transform(matches(words, r["regex"]), lambda m: F.struct(m["start"].alias("start"), (-m["end"]).alias("rank"), m["end"].alias("end"), r["priority"].alias("priority"), r["label"].alias("label"))))
     return F.array_sort(F.flatten(found))
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from baobab.llm import compression_rules, license_scan, quality_model, token_counts, word_encoding
+from baobab.llm import compression_rules, license_rules, license_scan, quality_model, token_counts, word_encoding
 from baobab.llm.license_rules import all_rules
 from tests.llm.conftest import prose, tokenizer_file
 
@@ -37,9 +37,34 @@ def test_license_phrases_by_hand(docs_of):
     assert found[10].labels == ["proprietary"] and "bsd-3-clause" in found[11].labels
 
 
+def test_licenses_named_by_field_or_sentence(docs_of):
+    # Made-up notices.
+    texts = {
+        '"license": "MIT",': "mit", "License: ISC": "isc", 'license = "Zlib"': "zlib", "Licensed under MIT.": "mit", "released under the BSD license": "bsd",
+        "License: Apache-2.0": "apache-2.0", "license: GPL-3.0": "gpl-3.0", "Distributed under the terms of the Boost license": "bsl-1.0",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at": "mpl-2.0",
+        "Neither the name of Some Company, Inc. nor the names of its contributors may be used to endorse or promote products derived from this software": "bsd-3-clause",
+        "The Software shall be used for Good, not Evil.": "json", "the NetHack General Public License": "ngpl",
+        "This is free software; you can redistribute it and/or modify it under the same terms as Perl itself": "artistic-1.0-perl",
+        "eine License mit der Nummer 4": "", "He lost his licence in May, with MIT students": "", "a zlib stream": "", "Permission to speak": "",
+    }
+    found = {r.doc_id: ",".join(r.labels) for r in license_scan.scan_licenses(docs_of(list(texts))).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
+def test_every_license_rule_is_reached(docs_of):
+    """Texts made of each rule's own words pass the gates and give a finding."""
+    written = license_rules.parsed(license_rules.NAMED + license_rules.SENTENCES, 2)
+    plain = lambda regex: re.sub(r"\[\^ \]\+ ", "acme ", re.sub(r"\{1,12\}\?", "", regex.replace("[sc]", "s").replace("( [0-9]+)*", "")))
+    unfolded = lambda regex: re.sub(r"\((?:([^()|]*)\|[^()]*|([^()]*))\)\??", r"\1\2", plain(regex)).replace("?", "")
+    texts = [unfolded(r.regex) for r in written]
+    found = {r.doc_id: r.findings for r in license_scan.scan_licenses(docs_of(texts)).collect()}
+    assert [t for i, t in enumerate(texts) if not found[i]] == []
+
+
 def test_license_rules_are_many_and_have_their_gate():
     rules = all_rules()
-    assert len(rules) > 200
+    assert sum(map(len, (license_rules.VERSIONED, license_rules.NAMED, license_rules.SENTENCES, license_rules.SHORT_NAMES, license_rules.GENERAL))) > 300
     for rule in rules:
         re.compile(rule.regex)
         assert any(g in f"{rule.keyword} {rule.regex}" or g.strip() in rule.keyword for g in license_scan.GATES), rule
