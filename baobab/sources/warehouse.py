@@ -166,9 +166,13 @@ class Warehouse:
         self.write(df, name)
         return self.read_loads(name)
 
-    def read_loads(self, name: str) -> DataFrame | None:
-        """The rows of every committed load of ``name``, or None before the first."""
-        paths = [f"{self.root}/{name}/v{version:06d}" for version in self._committed_versions(name)]
+    def loads(self, name: str) -> list[int]:
+        """Numbers of the committed loads of ``name``, in order."""
+        return self._committed_versions(name)
+
+    def read_loads(self, name: str, after: int = 0) -> DataFrame | None:
+        """The rows of every committed load of ``name`` that came after load ``after``, or None without one."""
+        paths = [f"{self.root}/{name}/v{version:06d}" for version in self.loads(name) if version > after]
         return self.spark.read.parquet(*paths) if paths else None
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> DataFrame:

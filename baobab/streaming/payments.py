@@ -4,8 +4,8 @@ Attempts stream in as raw rows. Identical rows count once (streaming
 ``dropDuplicates``), and a grouped aggregate per order keeps attempts, the
 lowest successful id with its amount, further successes and failures in
 Spark's checkpointed state store. A success arriving late with a lower id
-simply becomes the new minimum. Updated orders are upserted into a table in
-each micro-batch.
+simply becomes the new minimum. Each micro-batch adds the orders it updated to
+the log of flags and works out their open balance.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baobab.functions import lower_trim, safe_int, snake_code
-from baobab.operators.history import upsert
+from baobab.sources.change_log import ChangeLog
 from baobab.sources.raw import RAW_COLUMNS, raw_schema
 from baobab.sources.warehouse import Warehouse
+from baobab.streaming.balances import update_balances
 from baobab.streaming.sales import checkpoint_name
 
 FLAGS = "drapeaux_paiements"
@@ -28,12 +29,16 @@ def payment_flags(attempts: DataFrame) -> DataFrame:
     return attempts.groupBy("id_commande").agg(
         F.count(F.lit(1)).cast("long").alias("nb_tentatives"),
         F.min(F.when(ok, F.col("id_paiement"))).alias("premier_succes"),
-        F.min_by("montant", F.when(ok, F.col("id_paiement"))).alias("encaisse"),
+        F.min(F.when(ok, F.struct("id_paiement", F.col("montant").isNull(), "montant")))["montant"].alias("encaisse"),
         F.greatest(F.count_if(ok) - 1, F.lit(0)).cast("long").alias("nb_doublons"),
         F.count_if(F.col("statut_paiement") == "echoue").cast("long").alias("nb_echecs"),
     )
 
 
+def flags_log(warehouse: Warehouse) -> ChangeLog:
+    return ChangeLog(warehouse, FLAGS, ["id_commande"])
+
+
 def typed_attempts(raw: DataFrame) -> DataFrame:
     """Typed attempts as staging types them, without ranking; NULL ids left out."""
     return raw.select(
@@ -54,11 +59,10 @@ def run_payment_flags_stream(spark: SparkSession, payments_path: str, warehouse:
         marker = f"_lot_paiements_{checkpoint_name(checkpoint)}_{batch_id}"
         if warehouse.exists(marker):
             return
-        updated = batch.select(*flags.columns)
-        old = warehouse.read(FLAGS) if warehouse.exists(FLAGS) else None
-        warehouse.write(updated if old is None else upsert(old, updated, ["id_commande"]), FLAGS)
+        updated = flags_log(warehouse).add(batch.select(*flags.columns))
+        update_balances(warehouse, updated)
         warehouse.write(batch.sparkSession.range(1).select(F.lit(batch_id).alias("lot")), marker)
 
     q = flags.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
-    return warehouse.read(FLAGS)
+    return flags_log(warehouse).read()

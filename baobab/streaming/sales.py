@@ -4,18 +4,18 @@ Orders and lines arrive as files of raw text rows (a base extract, then
 later extracts that re-send changed rows). One streaming query reads both
 folders; each micro-batch, in ``foreachBatch``:
 
-1. types its rows and upserts them into the latest-row state of orders (by
-   ``id_commande``) and lines (by ``id_ligne``): a later arrival replaces an
-   earlier row with the same id;
+1. types its rows and adds them to the logs of orders (by ``id_commande``) and
+   lines (by ``id_ligne``): a later arrival replaces an earlier row with the
+   same id;
 2. recomputes the fact rows of every line touched by the batch, including
    lines that arrived before their order and now find it;
-3. upserts those rows into the fact by ``id_ligne`` and recomputes the daily
-   official revenue of the days they left or entered, so a cancellation
-   retracts a sale from its day.
+3. adds those rows to the log of the fact and recomputes the daily official
+   revenue of the days they left or entered, so a cancellation retracts a sale
+   from its day, and the open balance of the orders concerned.
 
-Every write is a new committed table version, and a batch marks itself done
-only after its last write, so a restart replays an unfinished batch and
-skips a finished one: no change is lost or applied twice. The days that a
+A batch writes only what it changes (see ``ChangeLog``), and marks itself done
+after its last write, so a restart replays an unfinished batch and skips a
+finished one: no change is lost or applied twice. The days and orders that a
 batch affects are stored before the fact changes, because a replay could no
 longer see which day a sale has left. Marks belong to one checkpoint: batch
 numbers begin again with a new one.
@@ -28,11 +28,12 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baobab.operators.history import upsert
 from baobab.plans import staging
 from baobab.plans.model import build_fact_sales, is_official, resolved_orders
+from baobab.sources.change_log import ChangeLog
 from baobab.sources.raw import RAW_COLUMNS, raw_schema
 from baobab.sources.warehouse import Warehouse
+from baobab.streaming.balances import update_balances
 
 ORDER_STATE = "etat_commandes"
 LINE_STATE = "etat_lignes"
@@ -70,62 +71,70 @@ def checkpoint_name(checkpoint: str) -> str:
     return sha256(checkpoint.encode()).hexdigest()[:12]
 
 
+def order_log(warehouse: Warehouse) -> ChangeLog:
+    return ChangeLog(warehouse, ORDER_STATE, ["id_commande"])
+
+
+def fact_log(warehouse: Warehouse) -> ChangeLog:
+    return ChangeLog(warehouse, FACT, ["id_ligne"])
+
+
+def sales_fact(warehouse: Warehouse) -> DataFrame:
+    """The sales fact as the stream has brought it up to date."""
+    return fact_log(warehouse).read()
+
+
+def daily_revenue(warehouse: Warehouse) -> DataFrame:
+    """Official revenue of every day that has official sales."""
+    return ChangeLog(warehouse, DAILY, ["jour_commande"]).read().where("nb_lignes > 0")
+
+
 class SalesFactStream:
-    """State, fact and daily revenue tables of the streaming sales fact."""
+    """Applies micro-batches of orders and lines to the sales fact, its daily revenue and the open balances."""
 
     def __init__(self, warehouse: Warehouse, products: DataFrame, id_map: DataFrame, checkpoint: str = ""):
         self.run = checkpoint_name(checkpoint)
         self.wh = warehouse
         self.products = products
         self.id_map = id_map
-
-    def _read(self, name: str, like: DataFrame | None = None) -> DataFrame | None:
-        return self.wh.read(name) if self.wh.exists(name) else None
+        self.orders = order_log(warehouse)
+        self.lines = ChangeLog(warehouse, LINE_STATE, ["id_ligne"])
+        self.fact = fact_log(warehouse)
+        self.daily = ChangeLog(warehouse, DAILY, ["jour_commande"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         marker = f"_lot_{self.run}_{batch_id}"
         if self.wh.exists(marker):
             return
-        spark = batch.sparkSession
         orders = staging.stage_orders_from(_unpack(batch, "order", "commandes")).distinct()
         lines = staging.stage_order_lines_from(_unpack(batch, "line", "lignes_commande")).distinct()
         order_cols = ["id_commande", "id_client", "date_commande", "jour_commande", "statut", "canal"]
         line_cols = ["id_ligne", "id_commande", "id_produit", "quantite"]
-        orders = orders.select(*order_cols).where(F.col("id_commande").isNotNull())
-        lines = lines.select(*line_cols).where(F.col("id_ligne").isNotNull())
-
-        old_orders, old_lines = self._read(ORDER_STATE), self._read(LINE_STATE)
-        new_orders = orders if old_orders is None else upsert(old_orders, orders, ["id_commande"])
-        new_lines = lines if old_lines is None else upsert(old_lines, lines, ["id_ligne"])
-        new_orders = self.wh.write(new_orders, ORDER_STATE)
-        new_lines = self.wh.write(new_lines, LINE_STATE)
+        orders = self.orders.add(orders.select(*order_cols).where(F.col("id_commande").isNotNull()))
+        lines = self.lines.add(lines.select(*line_cols).where(F.col("id_ligne").isNotNull()))
 
         touched_orders = orders.select("id_commande").unionByName(lines.select("id_commande")).distinct()
-        touched_lines = new_lines.join(touched_orders, on="id_commande", how="left_semi")
-        o = resolved_orders(new_orders.join(touched_orders, on="id_commande", how="left_semi"), self.id_map)
-        changed = build_fact_sales(touched_lines, o, self.products)
-        changed = self.wh.write(changed, f"_changements_{self.run}_{batch_id}")
-
-        old_fact = self._read(FACT)
-        days_name = f"_jours_{self.run}_{batch_id}"
-        if not self.wh.exists(days_name):
-            days = changed.select("jour_commande")
+        touched_lines = self.lines.read().join(touched_orders, on="id_commande", how="left_semi")
+        o = resolved_orders(self.orders.read().join(touched_orders, on="id_commande", how="left_semi"), self.id_map)
+        changed = self.wh.write(build_fact_sales(touched_lines, o, self.products), f"_changements_{self.run}_{batch_id}")
+
+        affected = f"_touches_{self.run}_{batch_id}"
+        if not self.wh.exists(affected):
+            places, old_fact = changed.select("id_commande", "jour_commande"), self.fact.read()
             if old_fact is not None:
-                days = days.unionByName(old_fact.join(changed.select("id_ligne"), on="id_ligne", how="left_semi").select("jour_commande"))
-            self.wh.write(days.distinct(), days_name)
-        days = self.wh.read(days_name)
-        fact = changed if old_fact is None else upsert(old_fact, changed, ["id_ligne"])
-        fact = self.wh.write(fact, FACT)
+                places = places.unionByName(old_fact.join(changed.select("id_ligne"), on="id_ligne", how="left_semi").select("id_commande", "jour_commande"))
+            self.wh.write(places.distinct(), affected)
+        places = self.wh.read(affected)
+        self.fact.add(changed)
 
+        days, fact = places.select("jour_commande").distinct(), self.fact.read()
         fresh = daily_official_revenue(fact.join(days, on=fact["jour_commande"].eqNullSafe(days["jour_commande"]), how="left_semi"))
-        old_daily = self._read(DAILY)
-        if old_daily is None:
-            daily = fresh
-        else:
-            kept = old_daily.join(days, on=old_daily["jour_commande"].eqNullSafe(days["jour_commande"]), how="left_anti")
-            daily = kept.unionByName(fresh)
-        self.wh.write(daily, DAILY)
-        self.wh.write(spark.range(1).select(F.lit(batch_id).alias("lot")), marker)
+        # A day that has lost its last official sale is stored with no lines.
+        count = lambda name: F.coalesce(fresh[name], F.lit(0).cast("long")).alias(name)
+        all_days = days.join(fresh, days["jour_commande"].eqNullSafe(fresh["jour_commande"]), "left")
+        self.daily.add(all_days.select(days["jour_commande"], "ca_officiel", count("nb_commandes_officiel"), count("nb_lignes")))
+        update_balances(self.wh, places.select("id_commande").unionByName(touched_orders))
+        self.wh.write(batch.sparkSession.range(1).select(F.lit(batch_id).alias("lot")), marker)
 
 
 def run_sales_fact_stream(
