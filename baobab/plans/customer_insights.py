@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import secrets
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from baobab.functions import is_missing, lower_trim, safe_int
+from baobab.functions import is_missing, lower_trim, parse_amount, safe_int
 from baobab.operators.metrics import sum0
 from baobab.plans.history_jobs import incremental_sales_load, snapshot_products
-from baobab.plans.model import StoreModel
+from baobab.plans.model import UNKNOWN_CUSTOMER, StoreModel
 from baobab.plans.staging import typed_customers
 from baobab.plans.vault_model import Vault
 from baobab.sources.raw import RawSource
@@ -149,3 +149,44 @@ def pseudonymized_customers(spark, source_dir: str, secret: str | None = None, w
     released = [c for c, personal in PERSONAL.items() if not personal]
     out = typed.select(released[0], "email_pseudonyme", *released[1:]).distinct()
     return (warehouse or Warehouse.scratch(spark, "release")).write(out, "clients_pseudonymises")
+
+
+def customer_retention(spark, source_dir: str) -> DataFrame:
+    """Customers of each first-purchase month who buy again in later months, and what they spend.
+
+    Sales are first summed per customer and month, so whatever follows handles
+    at most one row for each month of a customer, however much one of them buys.
+    """
+    sales = StoreModel(spark, source_dir).ventes_officielles.where((F.col("id_client") != UNKNOWN_CUSTOMER) & F.col("jour_commande").isNotNull())
+    monthly = sales.groupBy("id_client", F.trunc("jour_commande", "month").alias("mois")).agg(F.sum("montant_ligne").alias("ca"))
+    placed = monthly.withColumn("cohorte", F.min("mois").over(Window.partitionBy("id_client")))
+    elapsed = (F.year("mois") - F.year("cohorte")) * 12 + F.month("mois") - F.month("cohorte")
+    counts = placed.groupBy("cohorte", elapsed.cast("long").alias("mois_ecoules")).agg(F.count(F.lit(1)).alias("nb_clients"), sum0("ca").alias("ca_officiel"))
+    # Everyone of a cohort buys in its first month.
+    size = F.max(F.when(F.col("mois_ecoules") == 0, F.col("nb_clients"))).over(Window.partitionBy("cohorte"))
+    return counts.withColumn("taille_cohorte", size).select(
+        "cohorte", "mois_ecoules", "nb_clients", "taille_cohorte", (F.col("nb_clients") / F.col("taille_cohorte")).alias("taux_retention"), "ca_officiel"
+    )
+
+
+def written_amount(text: str) -> Column:
+    """The whole number that an amount means to a reader: white space inside it and a closing XOF do not count."""
+    return safe_int(F.regexp_replace(F.regexp_replace(text, r"(?U)\s+", ""), r"(?i)xof\z", ""))
+
+
+def misread_prices(spark, source_dir: str) -> DataFrame:
+    """Catalogue rows whose price or cost staging reads differently from what is written, and the revenue at stake."""
+    m = StoreModel(spark, source_dir)
+    products = m.raw("produits").select(
+        safe_int("id_produit").alias("id_produit"),
+        parse_amount("prix_unitaire").alias("prix_lu"),
+        written_amount("prix_unitaire").alias("prix_ecrit"),
+        parse_amount("cout_unitaire").alias("cout_lu"),
+        written_amount("cout_unitaire").alias("cout_ecrit"),
+    )
+    misread = products.where("id_produit is not null and not (prix_lu <=> prix_ecrit and cout_lu <=> cout_ecrit)")
+    sold = m.ventes_officielles.groupBy("id_produit").agg(F.sum("quantite").alias("vendue"), F.sum("montant_ligne").alias("ca"))
+    quantity = F.coalesce(F.col("vendue"), F.lit(0)).cast("long")
+    return misread.join(sold, on="id_produit", how="left").select(
+        *products.columns, quantity.alias("quantite"), F.coalesce(F.col("ca"), F.lit(0)).cast("long").alias("ca_officiel"), (quantity * F.col("prix_ecrit")).alias("ca_corrige")
+    )
