@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from baobab.functions.hashing import hash_key
+from baobab.operators.vault import link
 from baobab.plans import vault_model as v
 from tests.oracle import assert_same_rows
 
@@ -60,3 +61,12 @@ def test_hub_customers_are_survivors_plus_merged_ids(spark, sf001):
     survivors = m.int_correspondance_clients.where(F.col("id_client") == F.col("id_client_valide")).select("id_client").distinct().count()
     assert mapped == survivors + same_as
     assert hub_ids >= mapped
+
+
+def test_links_are_hashed_after_repeated_rows_are_dropped(spark, capsys):
+    lines = spark.createDataFrame([(1, 7), (1, 7), (2, 7), (None, 7)], "line long, item long")
+    made = link(lines, ("line_hk", ["line"]), [("item_hk", ["item"])], ["line"], dt.datetime(2026, 1, 1), "test")
+    assert made.count() == 3
+    made.explain()
+    plan = capsys.readouterr().out
+    assert "md5" not in plan[plan.index("Exchange"):]
