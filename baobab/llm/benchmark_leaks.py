@@ -114,7 +114,10 @@ def search(texts: DataFrame, items: DataFrame, pattern: str, least_words: int, l
 
     # One row for each place of a document that answers to a place of the item.
     own = F.slice(parts(F.col("text"), pattern), F.col("first") + 1, F.col("last") - F.col("first") + 1)
-    stretch = texts.join(small(likely, long_rows), "row").select("row", "item", "near", "n_item", "asked", "covered", "first", F.posexplode(own).alias("i", "ours"))
+    # Few texts have anything likely. A short hash of their keys tells them where they are read, so the others never move.
+    wanted = small(likely.select(F.xxhash64("row").alias("wanted")).distinct(), broadcast_rows)
+    concerned = texts.join(wanted, F.xxhash64("row") == F.col("wanted"), "left_semi")
+    stretch = concerned.join(small(likely, long_rows), "row").select("row", "item", "near", "n_item", "asked", "covered", "first", F.posexplode(own).alias("i", "ours"))
     matched = stretch.select("row", "item", "near", "n_item", "asked", "ours", F.explode(F.filter("covered", lambda c: c["at"] == F.col("first") + F.col("i"))).alias("place"))
     matched = matched.select("row", "item", "near", "n_item", F.lower("ours").alias("ours"), F.col("place.item_at").alias("item_at"), F.col("asked")[F.col("place.item_at")].alias("theirs"))
     # A run of slots may go on in the context, so one value may contain the other.
