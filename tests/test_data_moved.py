@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from baobab.llm.benchmark_leaks import find_leaks
+from baobab.plans.model import StoreModel
 
 
 def plan(df) -> str:
@@ -18,6 +19,10 @@ def large_tables(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_sold_lines_are_compared_where_their_orders_are(spark, sf0001, large_tables):
+    assert "hashpartitioning(id_ligne" not in plan(StoreModel(spark, sf0001).fait_ventes)
+
+
 def test_only_texts_with_likely_questions_move(spark, docs_with_questions, large_tables):
     docs, questions = docs_with_questions
     found = find_leaks(docs, questions, broadcast_rows=1000)
