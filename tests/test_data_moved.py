@@ -3,8 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from baobab.functions.hashing import hash_key
 from baobab.llm.benchmark_leaks import find_leaks
 from baobab.plans.model import StoreModel
+from baobab.plans.vault_model import VAULT_CHECKS, vault_relationship_checks_of
+from baobab.sources.warehouse import Warehouse
 
 
 def plan(df) -> str:
@@ -23,6 +26,27 @@ def test_sold_lines_are_compared_where_their_orders_are(spark, sf0001, large_tab
     assert "hashpartitioning(id_ligne" not in plan(StoreModel(spark, sf0001).fait_ventes)
 
 
+def test_rows_without_a_parent_are_kept_and_stay_in_place(spark):
+    wh, plans = Warehouse.scratch(spark, "test-orphans"), {}
+    key = lambda c: hash_key(F.col(c).cast("string"))
+    ids = spark.createDataFrame([(1,), (1,), (2,), (3,), (3,), (None,)], "id long")
+    tables = {}
+    for child, col, parent, parent_col, _ in VAULT_CHECKS:
+        for table, column in ((child, col), (parent, parent_col)):
+            rows = ids if table == "sat_client" else ids.where("id < 3")
+            tables[table] = tables.get(table, rows).withColumn(column, F.when(F.col("id").isNotNull(), key("id")))
+
+    def keep(name, rows):
+        plans[name] = plan(rows)
+        return wh.write(rows, name)
+
+    kept = {r.verification: r.echecs for r in vault_relationship_checks_of(tables, keep).collect()}
+    assert kept == {r.verification: r.echecs for r in vault_relationship_checks_of(tables).collect()}
+    assert kept.pop("sat_client.hub_client_hk") == 2 and not any(kept.values())
+    assert [r.id for r in wh.read("sat_client_hub_client_hk").collect()] == [3, 3]
+    assert "hashpartitioning" not in plans["sat_client_hub_client_hk"]
+
+
 def test_only_texts_with_likely_questions_move(spark, docs_with_questions, large_tables):
     docs, questions = docs_with_questions
     found = find_leaks(docs, questions, broadcast_rows=1000)
