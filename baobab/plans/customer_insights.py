@@ -77,17 +77,19 @@ def customers_without_email(spark, source_dir: str) -> DataFrame:
 def vault_customer_sales(spark, source_dir: str) -> DataFrame:
     """Gross sales per customer from the vault alone, merged customers under their surviving key."""
     v = Vault(StoreModel(spark, source_dir))
-    survivors = v.link_client_same_as().groupBy("hub_client_hk").agg(F.min("hub_client_valide_hk").alias("valide"))
-    names = v.hub_client().select("hub_client_hk", F.col("business_key_id_client").alias("id_client"))
-    measures = v.sat_vente().select("link_vente_hk", "quantite", "montant_ligne", "marge_ligne")
-    sales = v.link_vente().where("id_ligne IS NOT NULL").join(measures, "link_vente_hk").join(survivors, "hub_client_hk", "left")
+    # Hash keys move as the 16 bytes that their text stands for.
+    short = lambda table: table.select(*[F.unhex(c).alias(c) if c.endswith("_hk") else F.col(c) for c in table.columns])
+    survivors = short(v.link_client_same_as()).groupBy("hub_client_hk").agg(F.min("hub_client_valide_hk").alias("valide"))
+    names = short(v.hub_client()).select("hub_client_hk", F.col("business_key_id_client").alias("id_client"))
+    measures = short(v.sat_vente()).select("link_vente_hk", "quantite", "montant_ligne", "marge_ligne")
+    sales = short(v.link_vente()).where("id_ligne IS NOT NULL").join(measures, "link_vente_hk").join(survivors, "hub_client_hk", "left")
     totals = sales.groupBy(F.coalesce("valide", "hub_client_hk").alias("hub_client_hk")).agg(
         F.count_distinct("hub_commande_hk").cast("long").alias("nb_commandes"),
         sum0("quantite").alias("quantite"),
         sum0("montant_ligne").alias("montant"),
         sum0("marge_ligne").alias("marge"),
     )
-    return totals.join(names, "hub_client_hk", "left").select("hub_client_hk", "id_client", "nb_commandes", "quantite", "montant", "marge")
+    return totals.join(names, "hub_client_hk", "left").select(F.lower(F.hex("hub_client_hk")).alias("hub_client_hk"), "id_client", "nb_commandes", "quantite", "montant", "marge")
 
 
 def price_sales_by_date(sales: DataFrame, versions: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from baobab.functions.hashing import hash_key
 from baobab.llm.benchmark_leaks import find_leaks
+from baobab.plans.customer_insights import vault_customer_sales
 from baobab.plans.model import StoreModel
 from baobab.plans.vault_model import VAULT_CHECKS, vault_relationship_checks_of
 from baobab.sources.warehouse import Warehouse
@@ -26,6 +27,10 @@ def test_sold_lines_are_compared_where_their_orders_are(spark, sf0001, large_tab
     assert "hashpartitioning(id_ligne" not in plan(StoreModel(spark, sf0001).fait_ventes)
 
 
+def test_vault_keys_move_in_short_form(spark, sf0001, large_tables):
+    assert "unhex" in plan(vault_customer_sales(spark, sf0001))
+
+
 def test_rows_without_a_parent_are_kept_and_stay_in_place(spark):
     wh, plans = Warehouse.scratch(spark, "test-orphans"), {}
     key = lambda c: hash_key(F.col(c).cast("string"))
