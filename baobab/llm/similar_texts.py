@@ -295,5 +295,6 @@ def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
     Exact repetitions of a row count as one document.
     """
     kept = join_similar_texts(docs.select("doc_id", "text"), **options).where("first")
-    kept = kept.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key").alias("kept_row")).distinct()
-    return docs.join(kept, row_key(docs) == kept["kept_row"], "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = kept.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key").alias("_kept_row")).distinct()
+    # Repetitions share their key, so they are dropped where the join has brought them: texts move once.
+    return docs.withColumn("_kept_row", row_key(docs)).join(kept, "_kept_row", "left_semi").dropDuplicates(["_kept_row", "text"]).drop("_kept_row")

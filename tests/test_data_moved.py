@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from baobab.functions.hashing import hash_key
 from baobab.llm.benchmark_leaks import find_leaks
+from baobab.llm.similar_texts import one_of_each_group
 from baobab.plans.customer_insights import vault_customer_sales
 from baobab.plans.model import StoreModel
 from baobab.plans.vault_model import VAULT_CHECKS, vault_relationship_checks_of
@@ -65,3 +66,10 @@ def docs_with_questions(spark):
     words = lambda i: " ".join("".join(chr(97 + (i * 7 + k * 3 + j * (i + k)) % 26) for j in range(5)) for k in range(20))
     questions = spark.createDataFrame([(i, words(i)) for i in range(20)], "item_id long, text string")
     return questions.select(F.col("item_id").alias("doc_id"), "text"), questions
+
+
+def test_kept_documents_move_once(spark, large_tables):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (2, "g h i j k l")], "doc_id long, text string")
+    kept = one_of_each_group(docs)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+    assert "hashpartitioning(doc_id" not in plan(kept)
