@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from baobab.llm import benchmark_leaks, page_language, similar_texts
+from baobab.llm import benchmark_leaks, components, page_language, similar_texts
 from baobab.llm.components import connected_components
 from tests.llm.conftest import prose, tokenizer_file
 
@@ -24,6 +24,28 @@ def test_components(spark):
     assert {r.node: r.root for r in found} == {**{i: 1 for i in range(1, 13)}, 20: 20, 21: 20, 22: 20}
 
 
+def test_few_links_need_few_tasks(spark, monkeypatch):
+    tasks = []
+
+    def stored(df):
+        out = similar_texts.stored(df)
+        tasks.append(out.rdd.getNumPartitions())
+        return out
+
+    monkeypatch.setattr(components, "stored", stored)
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = connected_components(spark.createDataFrame([(i, i + 1) for i in range(30)], "a long, b long")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r.root for r in found} == {0} and len(found) == 31
+    assert len(tasks) > 2 and max(tasks[1:]) <= components.LEAST_TASKS
+
+
 def test_similar_texts_by_brute_force(docs_of):
     base = [prose(i, 150) for i in range(12)]
     texts = base + [base[0], base[0].upper()] + [changed(base[i % 12], p, 50 + i) for i, p in enumerate([1, 2, 3, 4, 5, 6, 8] * 6)] + ["only three words"] * 2 + ["", None]
