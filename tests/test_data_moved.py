@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from baobab.functions.hashing import hash_key
 from baobab.llm.benchmark_leaks import find_leaks
 from baobab.llm.similar_texts import one_of_each_group
+from baobab.operators.quality import rows_with_keys
 from baobab.plans.customer_insights import vault_customer_sales
 from baobab.plans.model import StoreModel
 from baobab.plans.vault_model import VAULT_CHECKS, vault_relationship_checks_of
@@ -53,6 +54,14 @@ def test_rows_without_a_parent_are_kept_and_stay_in_place(spark):
     assert "hashpartitioning" not in plans["sat_client_hub_client_hk"]
 
 
+def test_rows_stay_in_place_for_keys_above_the_broadcast_limit(spark, large_tables):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "id long, name string")
+    keys = spark.createDataFrame([(2, 2)], "cle long, lignes long")
+    few, many = rows_with_keys(rows, "id", keys), rows_with_keys(rows, "id", keys, broadcast_rows=0)
+    assert sorted(r.name for r in few.collect()) == sorted(r.name for r in many.collect()) == ["b", "c"]
+    assert "hashpartitioning" not in plan(few) and "hashpartitioning" in plan(many)
+
+
 def test_only_texts_with_likely_questions_move(spark, docs_with_questions, large_tables):
     docs, questions = docs_with_questions
     found = find_leaks(docs, questions, broadcast_rows=1000)
