@@ -1,5 +1,7 @@
 """Large tables move between tasks no more often than their joins need."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,8 +9,10 @@ from baobab.functions.hashing import hash_key
 from baobab.llm.benchmark_leaks import find_leaks
 from baobab.llm.similar_texts import one_of_each_group
 from baobab.operators.quality import rows_with_keys
+from baobab.operators.retries import flag_retries
 from baobab.plans.customer_insights import vault_customer_sales
 from baobab.plans.model import StoreModel
+from baobab.plans.star import publish_fact
 from baobab.plans.vault_model import VAULT_CHECKS, vault_relationship_checks_of
 from baobab.sources.warehouse import Warehouse
 
@@ -29,6 +33,29 @@ def test_sold_lines_are_compared_where_their_orders_are(spark, sf0001, large_tab
     assert "hashpartitioning(id_ligne" not in plan(StoreModel(spark, sf0001).fait_ventes)
 
 
+def test_orders_are_compared_where_their_customers_are(spark, sf0001, large_tables):
+    assert "hashpartitioning(id_commande" not in plan(StoreModel(spark, sf0001).orders_resolved)
+
+
+def test_attempts_are_ranked_where_their_orders_are(spark, sf0001, large_tables):
+    moves = re.findall(r"hashpartitioning\(([^)]*)\)", plan(StoreModel(spark, sf0001).fait_paiements))
+    assert sum(m.startswith("id_commande") for m in moves) == 2 and not any("statut_paiement" in m for m in moves)
+
+
+def test_ranking_in_place_gives_the_same_flags(spark):
+    rows = [(1, 1, "ok"), (1, 2, "ok"), (1, None, "ok"), (2, 3, "ok"), (2, 3, "ok"), (2, 1, "no"), (3, 4, None), (3, 5, "ok")]
+    df = spark.createDataFrame(rows, "o long, id long, s string")
+    flags = lambda in_place: flag_retries(df, ["o", "s"], "id", F.col("s") == "ok", in_place=in_place)
+    assert sorted(map(str, flags(True).collect())) == sorted(map(str, flags(False).collect()))
+
+
+def test_a_published_fact_is_written_where_its_rows_are(spark, sf0001):
+    wh, fact = Warehouse.scratch(spark, "test-publish"), StoreModel(spark, sf0001).fait_ventes
+    one_month = fact.where("jour_commande >= '2025-03-01' and jour_commande < '2025-04-01'").repartition(3)
+    stored = publish_fact(wh, one_month, "fait_ventes")
+    assert len(stored.inputFiles()) == 3 and stored.count() == one_month.count() > 0
+
+
 def test_vault_keys_move_in_short_form(spark, sf0001, large_tables):
     assert "unhex" in plan(vault_customer_sales(spark, sf0001))
 
