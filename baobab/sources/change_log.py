@@ -18,8 +18,10 @@ class ChangeLog:
     """A table whose changes are added as small files and resolved when it is read.
 
     Each change holds all new rows of the keys that it touches. A reader takes,
-    for every key, the rows of its newest change. Adding the same change again
-    after a stop therefore alters nothing. After ``compact_after`` changes the
+    for every key, the rows of its newest change: it drops the rows whose key
+    occurs in a later one, so the first and largest change is only compared with
+    the keys of later ones. Adding the same change again after a stop therefore
+    alters nothing. After ``compact_after`` changes the
     whole table is written once, and later reads start from there. One job at a
     time may add changes; reading is always possible.
     """
@@ -51,11 +53,23 @@ class ChangeLog:
         """The current rows of every key, or None before the first change."""
         covered = self._covered()
         whole = self.warehouse.read(self.whole).drop(COVERED) if covered else None
-        changes = self.warehouse.read_loads(self.name, after=covered)
+        changes = self._changes(after=covered)
         if changes is None:
             return whole
+        current = changes
+        first = min(c for c in self.warehouse.loads(self.name) if c > covered)
+        later = self._changes(after=first)
+        if later is not None:
+            newest = later.groupBy(*self.keys).agg(F.max(ARRIVAL).alias(ARRIVAL))
+            current = changes.join(newest, self._same_key(changes, newest) & (changes[ARRIVAL] < newest[ARRIVAL]), "left_anti")
+        current = current.drop(ARRIVAL)
+        if whole is None:
+            return current
+        touched = changes.select(*self.keys).distinct()
+        return whole.join(touched, self._same_key(whole, touched), "left_anti").unionByName(current)
+
+    def _changes(self, after: int) -> DataFrame | None:
+        """The rows of all changes after change ``after``, with the number of theirs."""
+        changes = self.warehouse.read_loads(self.name, after=after)
         arrival = F.regexp_extract(F.col("_metadata.file_path"), r"/v([0-9]+)/[^/]*\z", 1).cast("int")
-        changes = changes.select("*", arrival.alias(ARRIVAL))
-        newest = changes.groupBy(*self.keys).agg(F.max(ARRIVAL).alias(ARRIVAL))
-        current = changes.join(newest, self._same_key(changes, newest) & (changes[ARRIVAL] == newest[ARRIVAL]), "left_semi").drop(ARRIVAL)
-        return current if whole is None else whole.join(newest, self._same_key(whole, newest), "left_anti").unionByName(current)
+        return None if changes is None else changes.select("*", arrival.alias(ARRIVAL))

@@ -140,3 +140,19 @@ def test_open_balances_whatever_arrives_first(spark):
     _drop(spark, f"{root}/l/part=2", "lignes_commande", [("2", "1", "7", "1")])
     sell()
     assert balances() == {1: ("livree", 300, 200, 100), 2: ("livree", 0, 50, -50), 3: ("annulee", 0, 100, -100), 4: (None, 0, 70, -70)}
+
+
+def test_a_log_moves_no_rows_before_its_second_change(spark):
+    log = ChangeLog(Warehouse.scratch(spark, "test-first-change"), "t", ["id"], compact_after=4)
+    rows = lambda *r: spark.createDataFrame(r, "id long, v string")
+    log.add(rows((1, "a"), (1, "b"), (2, "c"), (None, "d")))
+    assert "Exchange" not in log.read()._jdf.queryExecution().executedPlan().toString()
+    found = lambda: sorted(r.v for r in log.read().collect())
+    assert found() == ["a", "b", "c", "d"]
+    log.add(rows((1, "e"), (3, "f")))
+    assert found() == ["c", "d", "e", "f"]
+    log.add(rows((3, "g"), (None, "h")))
+    assert found() == ["c", "e", "g", "h"]
+    log.add(rows((2, "i"), (2, "j")))
+    log.add(rows((1, "k")))
+    assert found() == ["g", "h", "i", "j", "k"]
